@@ -74,3 +74,30 @@ def read_jdbc_dimension(
         numPartitions=partitions,
         properties=properties or {},
     )
+
+
+def read_evolving(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Read Parquet folders written under older and newer layouts of ``schema`` as one table.
+
+    Parquet schema merging unions the layouts (nested struct fields
+    included); each column is then conformed to ``schema`` by field name, so
+    fields an older writer did not know read as NULL.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+    cols = []
+    for f in schema.fields:
+        if f.name not in merged.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.StructType):
+            present = {x.name for x in merged.schema[f.name].dataType.fields}
+            parts = [
+                (F.col(f"{f.name}.{x.name}") if x.name in present else F.lit(None)).cast(x.dataType).alias(x.name)
+                for x in f.dataType.fields
+            ]
+            cols.append(F.when(F.col(f.name).isNotNull(), F.struct(*parts)).alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+    return merged.select(*cols)

@@ -61,6 +61,14 @@ def signed_totals(
     return out.where(F.col(count_name) != 0)
 
 
+def merge_totals(
+    totals: DataFrame, keys: list[str], sum_name: str = "total_revenue", count_name: str = "transaction_count"
+) -> DataFrame:
+    """Add up partial totals (one row per batch and key) and drop keys whose net count is zero."""
+    out = totals.groupBy(*keys).agg(F.sum(sum_name).alias(sum_name), F.sum(count_name).cast("bigint").alias(count_name))
+    return out.where(F.col(count_name) != 0)
+
+
 def table_count(df: DataFrame, name: str) -> DataFrame:
     """A one-row count of a table, labelled with its name."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

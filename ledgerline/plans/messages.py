@@ -80,7 +80,11 @@ def decode_enriched(messages: DataFrame) -> DataFrame:
 
 def decode_revenue(messages: DataFrame) -> DataFrame:
     """Revenue-topic records: key fields (window_start, merchant_id) combined with value fields."""
-    records = msg.distinct_records(topic(messages, REVENUE_TOPIC))
+    return decode_revenue_records(msg.distinct_records(topic(messages, REVENUE_TOPIC)))
+
+
+def decode_revenue_records(records: DataFrame) -> DataFrame:
+    """Decode revenue records that are already distinct; row by row, so it also runs on a stream."""
     dec = msg.decode_objects(records, msg.REVENUE_VALUE_FIELDS)
     key_v = msg.parse_json_bytes("key")
     key_err = F.coalesce(msg.value_problem("key", key_v), msg.field_errors(key_v, "$", msg.REVENUE_KEY_FIELDS))

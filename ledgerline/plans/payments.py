@@ -199,11 +199,14 @@ def valid_only(payments: DataFrame) -> DataFrame:
     return payments.where(is_valid_payment())
 
 
-def enrich(payments: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Attach customer and merchant attributes; event time becomes a UTC wall time."""
+def enrich(payments: DataFrame, customers: DataFrame, merchants: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Attach customer and merchant attributes; event time becomes a UTC wall time.
+
+    Returns the twelve enriched columns, then any ``keep`` columns of ``payments``.
+    """
     with_customers = lookup_join(payments, customers, "customer_id", CUSTOMER_ATTRS)
     joined = lookup_join(with_customers, merchants, "merchant_id", MERCHANT_ATTRS)
-    return joined.withColumn("transaction_time", event_time("transaction_time")).select(*ENRICHED_COLUMNS)
+    return joined.withColumn("transaction_time", event_time("transaction_time")).select(*ENRICHED_COLUMNS, *keep)
 
 
 def attach_merchants(totals: DataFrame, merchants: DataFrame) -> DataFrame:

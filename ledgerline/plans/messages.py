@@ -86,12 +86,9 @@ def decode_revenue(messages: DataFrame) -> DataFrame:
 def decode_revenue_records(records: DataFrame) -> DataFrame:
     """Decode revenue records that are already distinct; row by row, so it also runs on a stream."""
     dec = msg.decode_objects(records, msg.REVENUE_VALUE_FIELDS)
-    key_v = msg.parse_json_bytes("key")
-    key_err = F.coalesce(msg.value_problem("key", key_v), msg.field_errors(key_v, "$", msg.REVENUE_KEY_FIELDS))
-    with_key = dec.withColumn("_k", key_v).withColumn("key_error", key_err)
-    decoded = (F.col("outcome") == "decoded") & F.col("key_error").isNull()
-    kv = F.col("_k")
-    return with_key.select(
+    dec = msg.decode_objects(dec, msg.REVENUE_KEY_FIELDS, column="key", prefix="key_")
+    decoded = (F.col("outcome") == "decoded") & (F.col("key_outcome") == "decoded")
+    return dec.select(
         "topic",
         "partition",
         "offset",
@@ -100,9 +97,9 @@ def decode_revenue_records(records: DataFrame) -> DataFrame:
         "error",
         "key_error",
         "value",
-        F.when(decoded, msg.typed_value(kv, "$.window_start", msg.REVENUE_KEY_FIELDS[0])).alias("window_start"),
+        F.when(decoded, F.col("key_decoded.window_start")).alias("window_start"),
         F.when(decoded, F.col("decoded.window_end")).alias("window_end"),
-        F.when(decoded, msg.typed_value(kv, "$.merchant_id", msg.REVENUE_KEY_FIELDS[1])).alias("merchant_id"),
+        F.when(decoded, F.col("key_decoded.merchant_id")).alias("merchant_id"),
         F.when(decoded, F.col("decoded.merchant_name")).alias("merchant_name"),
         F.when(decoded, F.col("decoded.merchant_category")).alias("merchant_category"),
         F.when(decoded, F.col("decoded.total_revenue")).alias("total_revenue"),
@@ -153,8 +150,9 @@ def apply_defaults(spark: SparkSession, tables_dir: str, now: str | None = DEFAU
 
     def strict(name: str) -> Column:
         f = fields[name]
-        ok = msg.json_type(vc, f"$.{name}") == F.lit({"string": "STRING", "integer": "BIGINT"}.get(f.kind, "STRING"))
-        return F.when(ok, msg.typed_value(vc, f"$.{name}", f))
+        leaf = F.try_variant_get(vc, f"$.{name}", "variant")
+        ok = F.schema_of_variant(leaf) == F.lit({"string": "STRING", "integer": "BIGINT"}.get(f.kind, "STRING"))
+        return F.when(ok, msg.typed_value(leaf, f))
 
     currency_present = msg.json_type(vc, "$.currency").isNotNull()
     cols = []
@@ -213,7 +211,7 @@ def serving_ingest(messages: DataFrame, target: str, now: Column) -> DataFrame:
     msg_dl = output_dead_letters(messages, now).withColumn("year_month", year_month("ingested_at"))
     write_partitioned(msg_dl, f"{target}/dead_letters", ["year_month"])
 
-    enriched = decode_enriched(messages).where(F.col("outcome") != "error")
+    enriched = msg.rows_where(decode_enriched(messages), F.col("outcome") != "error")
     stored_e = enriched.select(
         *ENRICHED_COLUMNS,
         now.alias("ingested_at"),
@@ -224,7 +222,7 @@ def serving_ingest(messages: DataFrame, target: str, now: Column) -> DataFrame:
     )
     write_partitioned(stored_e, f"{target}/enriched", ["year_month"], ["transaction_id"])
 
-    revenue = decode_revenue(messages).where(F.col("usable"))
+    revenue = msg.rows_where(decode_revenue(messages), F.col("usable"))
     stored_r = revenue.select(
         "window_start", "window_end", "merchant_id", "merchant_name", "merchant_category", "total_revenue", "transaction_count",
         now.alias("ingested_at"), F.col("offset"), year_month("window_start").alias("year_month"),
@@ -275,27 +273,26 @@ def customer_dimension(customers: DataFrame, messages: DataFrame) -> DataFrame:
     change nothing. The export's rows rank below every record.
     """
     records = msg.distinct_records(topic(messages, CUSTOMERS_TOPIC))
-    v = msg.parse_json_bytes("value")
-    vc = F.col("_v")
-    op = F.try_variant_get(vc, "$.op", "string")
-    image_path = F.when(op.isin("r", "c", "u"), F.lit("after")).when(op == "d", F.lit("before"))
     fields = msg.CUSTOMER_IMAGE_FIELDS
-    after_ok = msg.is_object(vc, "$.after") & (msg.json_type(vc, "$.after.customer_id") == F.lit("BIGINT"))
-    before_ok = msg.is_object(vc, "$.before") & (msg.json_type(vc, "$.before.customer_id") == F.lit("BIGINT"))
-    counts = F.coalesce(
-        msg.is_object(vc) & (msg.json_type(vc, "$.op") == F.lit("STRING")) & ((op.isin("r", "c", "u") & after_ok) | ((op == "d") & before_ok)),
-        F.lit(False),
+    names = [f.name for f in fields]
+    text = F.col("value").cast("string")
+    env = records.withColumn("_j", msg.leaf_object(F.when(F.is_valid_utf8(text), text), msg.ENVELOPE_KEYS)).select(
+        "offset",
+        msg.leaf_type(F.col("_j.op")).alias("_t_op"),
+        F.try_variant_get(F.col("_j.op"), "$", "string").alias("_op"),
+        msg.leaf_struct(F.col("_j.after"), names).alias("_a"),
+        msg.leaf_struct(F.col("_j.before"), names).alias("_b"),
     )
-    image = F.when(image_path == "after", msg.typed_struct(vc, "$.after", fields)).otherwise(msg.typed_struct(vc, "$.before", fields))
-    changes = records.withColumn("_v", v).where(counts).select(
+    op = F.col("_op")
+    image = F.when(op.isin("r", "c", "u"), F.col("_a")).when(op == "d", F.col("_b"))
+    keyed = env.withColumn("_img", image)
+    counts = (F.col("_t_op") == F.lit("STRING")) & (msg.leaf_type(F.col("_img.customer_id")) == F.lit("BIGINT"))
+    changes = msg.rows_where(keyed, F.coalesce(counts, F.lit(False))).select(
         F.lit(1).alias("_src"),
         F.col("offset").alias("_pos"),
         (op == "d").alias("_deleted"),
-        image.getField("customer_id").alias("customer_id"),
-        image.getField("full_name").alias("full_name"),
-        image.getField("email").alias("email"),
-        image.getField("city").alias("city"),
-        F.timestamp_micros(image.getField("created_at")).alias("created_at"),
+        *[msg.typed_value(F.col(f"_img.{f.name}"), f).alias(f.name) for f in fields if f.name != "created_at"],
+        F.timestamp_micros(msg.typed_value(F.col("_img.created_at"), fields[-1])).alias("created_at"),
     )
     snapshot = customers.select(
         F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("_pos"), F.lit(False).alias("_deleted"),

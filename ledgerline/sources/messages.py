@@ -101,33 +101,66 @@ def _text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
-def _field_ok(v: Column, path: str, field: Field) -> Column:
-    t = json_type(v, path)
-    absent = t.isNull() | (t == F.lit("VOID"))
+def leaf_object(text: Column, names: list[str]) -> Column:
+    """Parse JSON text into a struct with one VARIANT per named field.
+
+    One streaming parse per record; every field keeps its JSON type, so the
+    checks below can tell a string from a number. A text that is not a JSON
+    object gives a struct of NULLs.
+    """
+    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
+    return F.from_json(text, schema)
+
+
+def leaf_struct(v: Column, names: list[str]) -> Column:
+    """Cast an object VARIANT to a struct of VARIANT fields; NULL unless it is an object."""
+    return F.try_variant_get(v, "$", "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">")
+
+
+def leaf_type(leaf: Column) -> Column:
+    """JSON type of one field: 'STRING', 'BIGINT', 'OBJECT<...>', ...; NULL when absent or null."""
+    t = F.schema_of_variant(leaf)
+    return F.when(t != F.lit("VOID"), t)
+
+
+def _field_ok(leaf: Column, t: Column, field: Field) -> Column:
+    absent = t.isNull()
     if field.kind == STRING:
         typed = t == F.lit("STRING")
     elif field.kind == INTEGER:
         typed = t == F.lit("BIGINT")
     elif field.kind == DECIMAL_TEXT:
-        typed = (t == F.lit("STRING")) & _text(v, path).try_cast("decimal(15,2)").isNotNull()
+        typed = (t == F.lit("STRING")) & F.try_variant_get(leaf, "$", "string").try_cast("decimal(15,2)").isNotNull()
     else:
-        text = _text(v, path)
+        text = F.try_variant_get(leaf, "$", "string")
         typed = (t == F.lit("STRING")) & F.coalesce(text.rlike(TIME_TEXT_PATTERN), F.lit(False)) & F.try_variant_get(
-            v, path, "timestamp_ntz"
+            leaf, "$", "timestamp_ntz"
         ).isNotNull()
     if field.required:
         return F.coalesce(typed, F.lit(False))
     return F.coalesce(absent | typed, F.lit(False))
 
 
-def field_errors(v: Column, prefix: str, fields: list[Field]) -> Column:
-    """The first failing field check under ``prefix`` as a reason text, or NULL."""
+def probe(obj: str, name: str) -> str:
+    """Name of the column holding the JSON type of field ``name`` of struct column ``obj``."""
+    return f"_t_{obj}_{name}"
+
+
+def with_probes(df: DataFrame, obj: str, fields: list[Field]) -> DataFrame:
+    """Add one JSON-type column per field of ``obj``, so each type is computed once per record."""
+    return df.select("*", *[leaf_type(F.col(f"{obj}.{f.name}")).alias(probe(obj, f.name)) for f in fields])
+
+
+def field_errors(obj: str, fields: list[Field], label: str = "") -> Column:
+    """The first failing field check of struct ``obj`` as a reason text, or NULL.
+
+    Needs the probe columns added by :func:`with_probes`.
+    """
     out = None
     for f in fields:
-        path = f"{prefix}.{f.name}"
         need = "required " if f.required else ""
-        msg = F.lit(f"{path[2:]}: {need}field is missing or not {_describe(f.kind)}")
-        cond = ~_field_ok(v, path, f)
+        msg = F.lit(f"{label}{f.name}: {need}field is missing or not {_describe(f.kind)}")
+        cond = ~_field_ok(F.col(f"{obj}.{f.name}"), F.col(probe(obj, f.name)), f)
         out = F.when(cond, msg) if out is None else out.when(cond, msg)
     return out
 
@@ -141,99 +174,139 @@ def _describe(kind: str) -> str:
     }[kind]
 
 
-def typed_value(v: Column, path: str, field: Field) -> Column:
-    """The field's value in its Spark type, NULL when absent or JSON null."""
+def typed_value(leaf: Column, field: Field) -> Column:
+    """A field's value in its Spark type, NULL when absent or JSON null."""
     if field.kind == DECIMAL_TEXT:
-        return _text(v, path).try_cast("decimal(15,2)")
+        return F.try_variant_get(leaf, "$", "string").try_cast("decimal(15,2)")
     if field.kind == TIME_TEXT:
-        return F.try_variant_get(v, path, "timestamp_ntz")
-    return F.try_variant_get(v, path, _SPARK_TYPES[field.kind])
+        return F.try_variant_get(leaf, "$", "timestamp_ntz")
+    return F.try_variant_get(leaf, "$", _SPARK_TYPES[field.kind])
 
 
-def typed_struct(v: Column, prefix: str, fields: list[Field]) -> Column:
-    return F.struct(*[typed_value(v, f"{prefix}.{f.name}", f).alias(f.name) for f in fields])
+def typed_struct(obj: str, fields: list[Field]) -> Column:
+    return F.struct(*[typed_value(F.col(f"{obj}.{f.name}"), f).alias(f.name) for f in fields])
 
 
-def value_problem(value: Column | str, v: Column) -> Column:
-    """Reason a non-NULL value cannot be parsed as a JSON object, or NULL."""
-    c = F.col(value) if isinstance(value, str) else value
-    text = c.cast("string")
-    return (
-        F.when(~F.is_valid_utf8(text), F.lit("value is not valid UTF-8"))
-        .when(v.isNull(), F.lit("value is not valid JSON"))
-        .when(~is_object(v), F.lit("value is not a JSON object"))
-    )
+UNREADABLE = ("value is not valid UTF-8", "value is not valid JSON", "value is not a JSON object")
 
 
-def envelope_errors(v: Column, image_fields: list[Field]) -> Column:
-    """Reason a parsed change envelope is unusable, or NULL.
+def unreadable(value: Column) -> Column:
+    """Why a value that failed its checks is not even a JSON object, or NULL if it is one.
 
-    ``op`` must be one of r, c, u, d and ``ts_ms`` an integer; the images the
-    op needs (after for r, c, u; before for u, d) must be objects whose
-    fields have the declared types. Unneeded images are not checked.
+    Only evaluated for records already failing, so the extra parse costs
+    nothing on good records.
     """
-    op_t = json_type(v, "$.op")
-    op = _text(v, "$.op")
-    bad_op = ~F.coalesce((op_t == F.lit("STRING")) & op.isin("r", "c", "u", "d"), F.lit(False))
-    bad_ts = ~F.coalesce(json_type(v, "$.ts_ms") == F.lit("BIGINT"), F.lit(False))
-    needs_after = op.isin("r", "c", "u")
-    needs_before = op.isin("u", "d")
-    reason = (
-        F.when(bad_op, F.lit("op is missing or not one of r, c, u, d"))
-        .when(bad_ts, F.lit("ts_ms is missing or not an integer"))
-        .when(needs_after & ~is_object(v, "$.after"), F.lit("after: image is missing or not an object"))
-        .when(needs_before & ~is_object(v, "$.before"), F.lit("before: image is missing or not an object"))
+    text = value.cast("string")
+    v = F.try_parse_json(text)
+    return (
+        F.when(~F.is_valid_utf8(text), F.lit(UNREADABLE[0]))
+        .when(v.isNull(), F.lit(UNREADABLE[1]))
+        .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.lit(UNREADABLE[2]))
     )
-    after_err = field_errors(v, "$.after", image_fields)
-    before_err = field_errors(v, "$.before", image_fields)
-    return F.coalesce(reason, F.when(needs_after, after_err), F.when(needs_before, before_err))
 
 
-def decode_envelopes(messages: DataFrame, image_fields: list[Field], image_type: str | None = None) -> DataFrame:
+def explain_problem(problem: Column, value: Column) -> Column:
+    """Prefer 'not UTF-8 / not JSON / not an object' over a field message when that is the cause."""
+    return F.when(problem.isNotNull(), F.coalesce(unreadable(value), problem))
+
+
+def _utf8_text(value: Column) -> Column:
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
+ENVELOPE_KEYS = ["op", "ts_ms", "after", "before"]
+
+
+def decode_envelopes(messages: DataFrame, image_fields: list[Field]) -> DataFrame:
     """Classify change-topic records and decode the usable ones.
 
     Adds ``outcome`` ('decoded', 'tombstone' or 'error'), ``op``, ``before``,
     ``after`` (typed structs, only the images the op needs), ``ts_ms`` and
-    ``error``. Never fails on a bad record.
+    ``error``. Never fails on a bad record. ``op`` must be one of r, c, u, d
+    and ``ts_ms`` an integer; the images the op needs (after for r, c, u;
+    before for u, d) must be objects whose fields have the declared types.
+    Unneeded images are not checked. Each record is parsed once; each field's
+    JSON type is probed once, in one projection, and the checks read those
+    columns.
     """
-    v = parse_json_bytes("value")
-    parsed = messages.withColumn("_v", v)
-    vc = F.col("_v")
-    problem = F.coalesce(value_problem("value", vc), envelope_errors(vc, image_fields))
-    outcome = F.when(F.col("value").isNull(), F.lit("tombstone")).when(problem.isNotNull(), F.lit("error")).otherwise(F.lit("decoded"))
-    classified = parsed.withColumn("outcome", outcome).withColumn(
-        "error", F.when(F.col("outcome") == "error", problem)
+    names = [f.name for f in image_fields]
+    env = messages.withColumn("_j", leaf_object(_utf8_text(F.col("value")), ENVELOPE_KEYS))
+    env = env.select(
+        "*",
+        leaf_type(F.col("_j.op")).alias("_t_op"),
+        leaf_type(F.col("_j.ts_ms")).alias("_t_ts"),
+        F.try_variant_get(F.col("_j.op"), "$", "string").alias("_op"),
+        leaf_struct(F.col("_j.after"), names).alias("_a"),
+        leaf_struct(F.col("_j.before"), names).alias("_b"),
+    )
+    env = with_probes(with_probes(env, "_a", image_fields), "_b", image_fields)
+    op = F.col("_op")
+    needs_after = op.isin("r", "c", "u")
+    needs_before = op.isin("u", "d")
+    bad_op = ~F.coalesce((F.col("_t_op") == F.lit("STRING")) & op.isin("r", "c", "u", "d"), F.lit(False))
+    bad_ts = ~F.coalesce(F.col("_t_ts") == F.lit("BIGINT"), F.lit(False))
+    reason = (
+        F.when(F.col("value").isNull(), F.lit(None).cast("string"))
+        .when(bad_op, F.lit("op is missing or not one of r, c, u, d"))
+        .when(bad_ts, F.lit("ts_ms is missing or not an integer"))
+        .when(needs_after & F.col("_a").isNull(), F.lit("after: image is missing or not an object"))
+        .when(needs_before & F.col("_b").isNull(), F.lit("before: image is missing or not an object"))
+    )
+    problem = F.coalesce(
+        reason,
+        F.when(needs_after, field_errors("_a", image_fields, "after.")),
+        F.when(needs_before, field_errors("_b", image_fields, "before.")),
+    )
+    checked = env.withColumn("_p0", F.when(F.col("value").isNotNull(), problem))
+    classified = checked.withColumn("_problem", explain_problem(F.col("_p0"), F.col("value"))).withColumn(
+        "outcome", F.when(F.col("value").isNull(), F.lit("tombstone")).when(F.col("_problem").isNotNull(), F.lit("error")).otherwise(F.lit("decoded"))
     )
     ok = F.col("outcome") == "decoded"
-    op = _text(vc, "$.op")
     return classified.select(
         *[c for c in messages.columns],
         "outcome",
         F.when(ok, op).alias("op"),
-        F.when(ok & op.isin("u", "d"), typed_struct(vc, "$.before", image_fields)).alias("before"),
-        F.when(ok & op.isin("r", "c", "u"), typed_struct(vc, "$.after", image_fields)).alias("after"),
-        F.when(ok, F.try_variant_get(vc, "$.ts_ms", "bigint")).alias("ts_ms"),
-        "error",
+        F.when(ok & needs_before, typed_struct("_b", image_fields)).alias("before"),
+        F.when(ok & needs_after, typed_struct("_a", image_fields)).alias("after"),
+        F.when(ok, F.try_variant_get(F.col("_j.ts_ms"), "$", "bigint")).alias("ts_ms"),
+        F.when(F.col("outcome") == "error", F.col("_problem")).alias("error"),
     )
 
 
-def decode_objects(messages: DataFrame, fields: list[Field], column: str = "value") -> DataFrame:
+def decode_objects(messages: DataFrame, fields: list[Field], column: str = "value", prefix: str = "") -> DataFrame:
     """Classify records whose ``column`` must be one JSON object of ``fields``.
 
-    Adds ``outcome``, ``error`` and ``decoded`` (a typed struct, for decoded
-    records only) plus ``_v`` (the parsed VARIANT) for callers that need
-    field presence.
+    Adds ``<prefix>outcome``, ``<prefix>error`` and ``<prefix>decoded`` (a
+    typed struct, for decoded records only).
     """
-    v = parse_json_bytes(column)
-    parsed = messages.withColumn("_v", v)
-    vc = F.col("_v")
-    problem = F.coalesce(value_problem(column, vc), field_errors(vc, "$", fields))
-    outcome = F.when(F.col(column).isNull(), F.lit("tombstone")).when(problem.isNotNull(), F.lit("error")).otherwise(F.lit("decoded"))
-    return parsed.withColumn("outcome", outcome).withColumn("error", F.when(F.col("outcome") == "error", problem)).withColumn(
-        "decoded", F.when(F.col("outcome") == "decoded", typed_struct(vc, "$", fields))
+    obj = f"_{prefix}o"
+    parsed = messages.withColumn(obj, leaf_object(_utf8_text(F.col(column)), [f.name for f in fields]))
+    parsed = with_probes(parsed, obj, fields)
+    checked = parsed.withColumn("_p0", F.when(F.col(column).isNotNull(), field_errors(obj, fields)))
+    out = f"{prefix}outcome"
+    classified = checked.withColumn("_problem", explain_problem(F.col("_p0"), F.col(column))).withColumn(
+        out, F.when(F.col(column).isNull(), F.lit("tombstone")).when(F.col("_problem").isNotNull(), F.lit("error")).otherwise(F.lit("decoded"))
+    )
+    return (
+        classified.withColumn(f"{prefix}error", F.when(F.col(out) == "error", F.col("_problem")))
+        .withColumn(f"{prefix}decoded", F.when(F.col(out) == "decoded", typed_struct(obj, fields)))
+        .drop("_p0", "_problem", obj, *[probe(obj, f.name) for f in fields])
     )
 
 
+def rows_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows meeting ``condition``, evaluated on the finished columns.
+
+    A plain ``where`` on a classification column is pushed below the
+    projections that compute it, which re-inlines every type probe into the
+    filter and evaluates the decoding twice. Selecting through a generator
+    keeps the condition above them.
+    """
+    keep = F.explode(F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return df.select("*", keep.alias("_keep")).drop("_keep")
+
+
 def distinct_records(messages: DataFrame) -> DataFrame:
     """One copy of each record; a record read twice has the same topic, partition and offset."""
     return messages.dropDuplicates(["topic", "partition", "offset"])
@@ -242,7 +315,7 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 def dead_letter_rows(failed: DataFrame, source_table: str | Column, ingested_at: Column) -> DataFrame:
     """Dead-letter rows for records with an error: origin, position, reason and the raw bytes."""
     src = F.lit(source_table) if isinstance(source_table, str) else source_table
-    return failed.where(F.col("outcome") == "error").select(
+    return rows_where(failed, F.col("outcome") == "error").select(
         ingested_at.alias("ingested_at"),
         src.alias("source_table"),
         "topic",

@@ -152,16 +152,20 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     return out.select("merchant_id", "confirmed", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_distinct_payers(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct paying customers per merchant and UTC hour.
-
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) merge across
-    tasks, so the hot merchant's hour is never gathered into one task.
+def approx_distinct_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct paying customers per merchant and UTC hour.
+
+    Counted exactly, as two partial aggregates: first the distinct
+    (hour, merchant, customer) triples, then their number per (hour,
+    merchant). A HyperLogLog sketch would save the first shuffle but errs on
+    small groups (two of four payers hashing to one register), beyond the
+    5% this report allows; the exact form spreads a hot merchant's hour over
+    its customers just as well.
     """
     valid = valid_transactions(spark, tables_dir).where(F.col("customer_id").isNotNull())
-    return valid.groupBy(hour_start(event_time("transaction_time")).alias("hour_start"), "merchant_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("payers")
-    )
+    hour = hour_start(event_time("transaction_time")).alias("hour_start")
+    pairs = valid.select(hour, "merchant_id", "customer_id").distinct()
+    return pairs.groupBy("hour_start", "merchant_id").agg(F.count(F.lit(1)).cast("double").alias("payers"))
 
 
 def heavy_hitter_merchants(spark: SparkSession, tables_dir: str, threshold: float = 0.05) -> DataFrame:

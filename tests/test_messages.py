@@ -130,3 +130,43 @@ def test_compact_log_keeps_last_record_per_key(spark):
     assert kept == [(b"a", 0, 3), (b"b", 0, 4), (b"b", 1, 5)]
     dropped = sorted(r["offset"] for r in compact_log(msg.distinct_records(df), drop_tombstones=True).collect())
     assert dropped == [4, 5]
+
+
+def test_upsert_messages_replay_to_enriched_view(spark):
+    from ledgerline.plans import outputs, payments
+    from tests.oracle import norm
+
+    d = os.path.join(data_root(), "sf0.001")
+    out = outputs.upsert_sink(spark, d)
+    last = {}
+    for r in sorted(out.collect(), key=lambda r: r["seq"]):
+        last[bytes(r["key"]).decode()] = r["value"]
+    want = {r["transaction_id"]: r for r in payments.enriched_transactions(spark, d).collect()}
+    live = {k: v for k, v in last.items() if v is not None}
+    assert set(live) == set(want)
+    records = spark.createDataFrame(
+        [(k.encode(), v, M.ENRICHED_TOPIC, 0, i, dt.datetime(2026, 4, 1), 0) for i, (k, v) in enumerate(live.items())], MESSAGES
+    )
+    decoded = M.decode_enriched(records).collect()
+    assert all(r["outcome"] == "decoded" for r in decoded)
+    for r in decoded:
+        w = want[r["transaction_id"]]
+        for c in w.asDict():
+            assert norm(r[c]) == norm(w[c]), (c, r[c], w[c])
+
+
+def test_append_messages_hold_window_key_and_values(spark):
+    import json
+
+    from ledgerline.plans import outputs, payments
+
+    d = os.path.join(data_root(), "sf0.001")
+    out = {(r["window_start"], r["merchant_id"]): r for r in outputs.append_sink(spark, d).collect()}
+    rev = {(r["window_start"], r["merchant_id"]): r for r in payments.merchant_revenue_1min(spark, d).collect()}
+    assert set(out) == set(rev)
+    for k, r in out.items():
+        key, value = json.loads(bytes(r["key"])), json.loads(bytes(r["value"]))
+        assert set(key) == {"window_start", "merchant_id"} and key["merchant_id"] == k[1]
+        assert key["window_start"] == k[0].strftime("%Y-%m-%d %H:%M:%S.000")
+        assert value["total_revenue"] == str(rev[k]["total_revenue"]) and value["transaction_count"] == rev[k]["transaction_count"]
+        assert set(value) == {"window_end", "merchant_name", "merchant_category", "total_revenue", "transaction_count"}

@@ -47,3 +47,21 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_
 def keep_recent(df: DataFrame, ts_col: str, ttl: str, now: F.Column) -> DataFrame:
     """Rows whose ``ts_col + ttl`` is still after ``now``; a row exactly ``ttl`` old expires."""
     return df.where(F.col(ts_col) + F.expr(f"INTERVAL {ttl}") > now)
+
+
+def ensure_tables(spark: SparkSession, database: str, tables: dict, location: str) -> list[str]:
+    """Create ``database`` and each Parquet table of ``tables`` (name -> schema) if missing.
+
+    Existing tables are left as they are. Returns the database's table names.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, schema in tables.items():
+        if not spark.catalog.tableExists(name, database):
+            empty = spark.createDataFrame([], schema)
+            empty.write.format("parquet").option("path", f"{location.rstrip('/')}/{name}").saveAsTable(f"`{database}`.`{name}`")
+    return sorted(t.name for t in spark.catalog.listTables(database))
+
+
+def empty_like(df: DataFrame) -> DataFrame:
+    """A DataFrame with ``df``'s schema and no rows."""
+    return df.limit(0)

@@ -216,3 +216,44 @@ def test_quarantine_passes_only_clean_changes(spark, tmp_path):
     clean_seqs = {r["seq"] for r in clean.select("seq").collect()}
     assert not (bad & clean_seqs)
     assert clean_seqs | bad == {r["seq"] for r in changes.select("seq").collect()}
+
+
+def test_ensure_tables_creates_once(spark, tmp_path):
+    from ledgerline.schemas import DEAD_LETTERS, ENRICHED
+    from ledgerline.sinks import ensure_tables
+
+    tables = {"enriched_transactions": ENRICHED, "dead_letters": DEAD_LETTERS}
+    first = ensure_tables(spark, "serving_test", tables, str(tmp_path / "serving"))
+    again = ensure_tables(spark, "serving_test", tables, str(tmp_path / "serving"))
+    assert first == again == ["dead_letters", "enriched_transactions"]
+    assert spark.table("serving_test.enriched_transactions").count() == 0
+
+
+def test_read_evolving_fills_missing_fields(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from ledgerline.sources.tables import read_evolving
+
+    old = T.StructType([T.StructField("seq", T.LongType()), T.StructField("after", T.StructType([T.StructField("a", T.LongType())]))])
+    new = T.StructType(
+        [T.StructField("seq", T.LongType()), T.StructField("after", T.StructType([T.StructField("a", T.LongType()), T.StructField("c", T.StringType())]))]
+    )
+    spark.createDataFrame([(1, (5,)), (2, None)], old).write.parquet(str(tmp_path / "v1"))
+    spark.createDataFrame([(3, (6, "x"))], new).write.parquet(str(tmp_path / "v2"))
+    rows = sorted(read_evolving(spark, [str(tmp_path / "v1"), str(tmp_path / "v2")], new).collect())
+    assert [(r["seq"], r["after"] and tuple(r["after"])) for r in rows] == [(1, (5, None)), (2, None), (3, (6, "x"))]
+
+
+def test_retention_boundaries(spark, tmp_path):
+    from ledgerline.plans.messages import dead_letter_retention
+    from ledgerline.schemas import DEAD_LETTERS
+
+    now = dt.datetime(2026, 4, 3)
+    rows = [
+        (now - dt.timedelta(days=30) + dt.timedelta(seconds=1), "s", "t", 0, 1, "e", b"x"),
+        (now - dt.timedelta(days=30), "s", "t", 0, 2, "e", b"x"),
+        (now - dt.timedelta(days=45), "s", "t", 0, 3, "e", b"x"),
+    ]
+    history = spark.createDataFrame(rows, DEAD_LETTERS)
+    kept = dead_letter_retention(history, history.limit(0), str(tmp_path / "dlq"), F.lit(now).cast("timestamp_ntz"))
+    assert sorted(r["offset"] for r in kept.collect()) == [1]

@@ -10,6 +10,8 @@ partitions of hot keys (one merchant carries a tenth of all payments).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,26 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# How long a size check stays valid for the same dimension files.
+CHECK_TTL_SECONDS = 600
+_checked: dict[tuple, tuple[float, bool]] = {}
+
+
 def fits_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Count the projected dimension, stopping once it passes ``limit`` rows."""
-    return dim.limit(limit + 1).count() <= limit
+    """Count the projected dimension, stopping once it passes ``limit`` rows.
+
+    The answer is remembered for ``CHECK_TTL_SECONDS`` per dimension plan and
+    input file list, so jobs that look up the same dimension repeatedly run
+    the count once; new files or a changed projection trigger a new count.
+    """
+    key = (dim.semanticHash(), tuple(sorted(dim.inputFiles())), limit)
+    now = time.monotonic()
+    hit = _checked.get(key)
+    if hit is not None and now - hit[0] < CHECK_TTL_SECONDS:
+        return hit[1]
+    fits = dim.limit(limit + 1).count() <= limit
+    _checked[key] = (now, fits)
+    return fits
 
 
 def lookup_table(dim: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:

@@ -23,33 +23,56 @@ from pyspark.sql import functions as F
 ROWS_PER_RANGE = 4_000_000
 
 
-def _range_ids(df: DataFrame, order_col: str, rows_per_range: int) -> DataFrame:
-    """Add ``_range``: the index of the equal-depth ``order_col`` range of each row."""
-    n_rows = df.count()
+def range_splits(source: DataFrame, order_col: str, rows_per_range: int, n_rows: int | None = None) -> list[float] | None:
+    """Equal-depth cut points of ``order_col`` giving ranges of about ``rows_per_range`` rows.
+
+    None when one range holds everything. Only the cut points (one per range)
+    reach the driver.
+    """
+    n_rows = source.count() if n_rows is None else n_rows
     n_ranges = max(1, math.ceil(n_rows / rows_per_range))
     if n_ranges == 1:
-        return df.withColumn("_range", F.lit(0.0))
+        return None
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = df.agg(F.percentile_approx(order_col, probs, 10_000).alias("q")).first()["q"]
-    splits = sorted({float(c) for c in cuts})
-    splits = [-math.inf] + splits + [math.inf]
+    cuts = source.agg(F.percentile_approx(order_col, probs, 10_000).alias("q")).first()["q"]
+    return [-math.inf] + sorted({float(c) for c in cuts}) + [math.inf]
+
+
+def with_range(df: DataFrame, order_col: str, splits: list[float] | None) -> DataFrame:
+    """Add ``_range``: the index of the ``order_col`` range holding each row."""
+    if splits is None:
+        return df.withColumn("_range", F.lit(0.0))
     keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range").transform(keyed)
-    return bucketed.drop("_order_d")
+    return Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range").transform(keyed).drop("_order_d")
 
 
-def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def max_before(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    rows_per_range: int = ROWS_PER_RANGE,
+    source: DataFrame | None = None,
+    n_rows: int | None = None,
+) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over rows with a lower ``order_col``.
 
     Rows with the same ``order_col`` do not see each other. NULL values are
-    ignored; the first rows get NULL.
+    ignored; the first rows get NULL. ``source`` may be a cheaper frame with
+    the same maxima per ``order_col`` value (for example the input before
+    removing repeated rows); range cut points and range maxima are taken
+    from it, and ``n_rows`` may give its row count.
     """
-    ranged = _range_ids(df, order_col, rows_per_range)
-    per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
+    source = df if source is None else source
+    splits = range_splits(source, order_col, rows_per_range, n_rows)
+    ranged = with_range(df, order_col, splits)
     inside = Window.partitionBy("_range").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_within", F.max(value_col).over(inside))
+    if splits is None:
+        return within.withColumnRenamed("_within", out_col).drop("_range")
+    per_range = with_range(source, order_col, splits).groupBy("_range").agg(F.max(value_col).alias("_range_max"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
     return (
         within.join(F.broadcast(prefix), on="_range", how="left")
         .withColumn(out_col, F.greatest("_before_range", "_within"))

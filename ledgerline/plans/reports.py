@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.predicates import PENDING, REFUNDED, SUCCESS, has_error, is_valid_payment
-from ledgerline.functions.time import event_time, hour_start, utc_wall
+from ledgerline.functions.time import event_millis, event_time, hour_start, ntz_from_millis, utc_wall
 from ledgerline.operators import changes as ch
 from ledgerline.operators.lookups import lookup_join
 from ledgerline.plans.payments import (
@@ -63,6 +63,22 @@ CONFIRMATION_LATENCY_SQL = f"""{_CONFIRMATIONS}
 SELECT merchant_id, CAST(count(delay) AS BIGINT) AS confirmed, avg(delay) AS mean_seconds, max(delay) AS max_seconds
 FROM d GROUP BY merchant_id"""
 
+PAYMENT_METHOD_MIX_SQL = f"""{CURRENT_PAYMENTS_CTE},
+d AS (SELECT CAST({duck_event_time('transaction_time')} AS DATE) AS day, merchant_id, payment_method,
+             CAST(sum(amount) AS DECIMAL(25,2)) AS revenue, CAST(count(*) AS BIGINT) AS payments
+      FROM valid GROUP BY 1, 2, 3)
+SELECT day, merchant_id, payment_method, revenue, payments,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY day, merchant_id) AS DOUBLE) AS revenue_share
+FROM d"""
+
+BACKDATED_INSERTS_SQL = """WITH changes AS (SELECT DISTINCT * FROM transaction_changes),
+i AS (SELECT seq, after.transaction_id AS transaction_id, after.merchant_id AS merchant_id,
+             (after.transaction_time - ((after.transaction_time % 1000) + 1000) % 1000) // 1000 AS event_ms, ts_ms
+      FROM changes WHERE op = 'c' AND after IS NOT NULL AND after.transaction_time IS NOT NULL)
+SELECT seq, transaction_id, merchant_id, make_timestamp(event_ms * 1000) AS event_time,
+       make_timestamp(ts_ms * 1000) AS captured_at, CAST(ts_ms - event_ms AS DOUBLE) / 1000 AS lag_seconds
+FROM i WHERE ts_ms - event_ms > 3600000"""
+
 DEAD_LETTER_SUMMARY_SQL = """SELECT source_table, CAST(ingested_at AS DATE) AS day, CAST(count(*) AS BIGINT) AS letters,
        CAST(count(DISTINCT (topic, "partition", "offset")) AS BIGINT) AS distinct_positions,
        min(ingested_at) AS first_at, max(ingested_at) AS last_at
@@ -183,6 +199,49 @@ def heavy_hitter_merchants(spark: SparkSession, tables_dir: str, threshold: floa
     return out.where(F.col("share") >= F.lit(threshold))
 
 
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and merchant, revenue and payments by payment method and each method's revenue share.
+
+    The share window runs over the per-(day, merchant, method) totals, at
+    most a handful of rows per day and merchant, never over payments.
+    """
+    from pyspark.sql import Window
+
+    valid = valid_transactions(spark, tables_dir)
+    mix = valid.groupBy(F.to_date(event_time("transaction_time")).alias("day"), "merchant_id", "payment_method").agg(
+        F.sum("amount").cast("decimal(25,2)").alias("revenue"), F.count(F.lit(1)).alias("payments")
+    )
+    day_total = F.sum("revenue").over(Window.partitionBy("day", "merchant_id"))
+    return mix.withColumn("revenue_share", F.col("revenue").cast("double") / day_total.cast("double"))
+
+
+def backdated_inserts(spark: SparkSession, tables_dir: str, threshold_ms: int = 3_600_000) -> DataFrame:
+    """Inserted payments captured more than ``threshold_ms`` after their event time.
+
+    A back-dated payment lands in a minute window the stream closed long ago,
+    so it is both a revenue gap for on-time figures and a fraud signal.
+    """
+    inserts = ch.distinct_changes(changes_table(spark, tables_dir)).where(
+        (F.col("op") == "c") & F.col("after").isNotNull() & F.col("after.transaction_time").isNotNull()
+    )
+    timed = inserts.select(
+        "seq",
+        F.col("after.transaction_id").alias("transaction_id"),
+        F.col("after.merchant_id").alias("merchant_id"),
+        event_millis("after.transaction_time").alias("event_ms"),
+        "ts_ms",
+    )
+    late = timed.where(F.col("ts_ms") - F.col("event_ms") > F.lit(threshold_ms))
+    return late.select(
+        "seq",
+        "transaction_id",
+        "merchant_id",
+        ntz_from_millis("event_ms").alias("event_time"),
+        ntz_from_millis("ts_ms").alias("captured_at"),
+        ((F.col("ts_ms") - F.col("event_ms")).cast("double") / F.lit(1000.0)).alias("lag_seconds"),
+    )
+
+
 def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily dead-letter counts per source table, over rows with a non-empty error."""
     dlq = read_table(spark, tables_dir, "dlq_history").where(has_error("error"))

@@ -37,6 +37,8 @@ CASES = {
     "customer_spend_summary": (reports.customer_spend_summary, reports.CUSTOMER_SPEND_SQL),
     "confirmation_latency": (reports.confirmation_latency, reports.CONFIRMATION_LATENCY_SQL),
     "dead_letter_summary": (reports.dead_letter_summary, reports.DEAD_LETTER_SUMMARY_SQL),
+    "payment_method_mix": (reports.payment_method_mix, reports.PAYMENT_METHOD_MIX_SQL),
+    "backdated_inserts": (reports.backdated_inserts, reports.BACKDATED_INSERTS_SQL),
     "duplicate_keys": (checks.duplicate_keys, checks.DUPLICATE_KEYS_SQL),
     "orphan_rows": (checks.orphan_rows, checks.ORPHAN_ROWS_SQL),
     "type_violations": (checks.type_violations, checks.TYPE_VIOLATIONS_SQL),

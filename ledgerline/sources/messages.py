@@ -13,6 +13,7 @@ shuffle.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +102,18 @@ def _text(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _variant_struct(names) -> str:
+    return "struct<" + ", ".join(f"{_q(n)}: variant" for n in names) + ">"
+
+
 def leaf_object(text: Column, names: list[str]) -> Column:
     """Parse JSON text into a struct with one VARIANT per named field.
 
@@ -108,37 +121,25 @@ def leaf_object(text: Column, names: list[str]) -> Column:
     checks below can tell a string from a number. A text that is not a JSON
     object gives a struct of NULLs.
     """
-    schema = "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">"
-    return F.from_json(text, schema)
+    return F.from_json(text, _variant_struct(names))
 
 
 def leaf_struct(v: Column, names: list[str]) -> Column:
     """Cast an object VARIANT to a struct of VARIANT fields; NULL unless it is an object."""
-    return F.try_variant_get(v, "$", "struct<" + ", ".join(f"`{n}`: variant" for n in names) + ">")
+    return F.try_variant_get(v, "$", _variant_struct(names))
 
 
 def leaf_type(leaf: Column) -> Column:
     """JSON type of one field: 'STRING', 'BIGINT', 'OBJECT<...>', ...; NULL when absent or null."""
-    t = F.schema_of_variant(leaf)
-    return F.when(t != F.lit("VOID"), t)
+    return F.nullif(F.schema_of_variant(leaf), F.lit("VOID"))
 
 
-def _field_ok(leaf: Column, t: Column, field: Field) -> Column:
-    absent = t.isNull()
-    if field.kind == STRING:
-        typed = t == F.lit("STRING")
-    elif field.kind == INTEGER:
-        typed = t == F.lit("BIGINT")
-    elif field.kind == DECIMAL_TEXT:
-        typed = (t == F.lit("STRING")) & F.try_variant_get(leaf, "$", "string").try_cast("decimal(15,2)").isNotNull()
-    else:
-        text = F.try_variant_get(leaf, "$", "string")
-        typed = (t == F.lit("STRING")) & F.coalesce(text.rlike(TIME_TEXT_PATTERN), F.lit(False)) & F.try_variant_get(
-            leaf, "$", "timestamp_ntz"
-        ).isNotNull()
-    if field.required:
-        return F.coalesce(typed, F.lit(False))
-    return F.coalesce(absent | typed, F.lit(False))
+# The checks below are generated as SQL text (cached per layout) and parsed by
+# Spark in one call per column, instead of one call per expression node.
+
+
+def _leaf(obj: str, name: str) -> str:
+    return f"{_q(obj)}.{_q(name)}"
 
 
 def probe(obj: str, name: str) -> str:
@@ -146,9 +147,40 @@ def probe(obj: str, name: str) -> str:
     return f"_t_{obj}_{name}"
 
 
+@functools.lru_cache(maxsize=None)
+def _field_ok_sql(obj: str, field: Field) -> str:
+    leaf, t = _leaf(obj, field.name), _q(probe(obj, field.name))
+    if field.kind == STRING:
+        typed = f"{t} = 'STRING'"
+    elif field.kind == INTEGER:
+        typed = f"{t} = 'BIGINT'"
+    elif field.kind == DECIMAL_TEXT:
+        typed = f"({t} = 'STRING' AND try_cast(try_variant_get({leaf}, '$', 'string') AS decimal(15,2)) IS NOT NULL)"
+    else:
+        typed = (
+            f"({t} = 'STRING' AND coalesce(try_variant_get({leaf}, '$', 'string') RLIKE {_lit(TIME_TEXT_PATTERN)}, false)"
+            f" AND try_variant_get({leaf}, '$', 'timestamp_ntz') IS NOT NULL)"
+        )
+    if field.required:
+        return f"coalesce({typed}, false)"
+    return f"coalesce({t} IS NULL OR {typed}, false)"
+
+
 def with_probes(df: DataFrame, obj: str, fields: list[Field]) -> DataFrame:
     """Add one JSON-type column per field of ``obj``, so each type is computed once per record."""
-    return df.select("*", *[leaf_type(F.col(f"{obj}.{f.name}")).alias(probe(obj, f.name)) for f in fields])
+    return df.selectExpr(
+        "*", *[f"nullif(schema_of_variant({_leaf(obj, f.name)}), 'VOID') AS {_q(probe(obj, f.name))}" for f in fields]
+    )
+
+
+@functools.lru_cache(maxsize=None)
+def _field_errors_sql(obj: str, fields: tuple[Field, ...], label: str) -> str:
+    branches = []
+    for f in fields:
+        need = "required " if f.required else ""
+        msg = f"{label}{f.name}: {need}field is missing or not {_describe(f.kind)}"
+        branches.append(f"WHEN NOT {_field_ok_sql(obj, f)} THEN {_lit(msg)}")
+    return "CASE " + " ".join(branches) + " END"
 
 
 def field_errors(obj: str, fields: list[Field], label: str = "") -> Column:
@@ -156,13 +188,7 @@ def field_errors(obj: str, fields: list[Field], label: str = "") -> Column:
 
     Needs the probe columns added by :func:`with_probes`.
     """
-    out = None
-    for f in fields:
-        need = "required " if f.required else ""
-        msg = F.lit(f"{label}{f.name}: {need}field is missing or not {_describe(f.kind)}")
-        cond = ~_field_ok(F.col(f"{obj}.{f.name}"), F.col(probe(obj, f.name)), f)
-        out = F.when(cond, msg) if out is None else out.when(cond, msg)
-    return out
+    return F.expr(_field_errors_sql(obj, tuple(fields), label))
 
 
 def _describe(kind: str) -> str:
@@ -174,40 +200,46 @@ def _describe(kind: str) -> str:
     }[kind]
 
 
+def _typed_sql(leaf: str, field: Field) -> str:
+    if field.kind == DECIMAL_TEXT:
+        return f"try_cast(try_variant_get({leaf}, '$', 'string') AS decimal(15,2))"
+    return f"try_variant_get({leaf}, '$', '{_SPARK_TYPES[field.kind]}')"
+
+
 def typed_value(leaf: Column, field: Field) -> Column:
     """A field's value in its Spark type, NULL when absent or JSON null."""
     if field.kind == DECIMAL_TEXT:
         return F.try_variant_get(leaf, "$", "string").try_cast("decimal(15,2)")
-    if field.kind == TIME_TEXT:
-        return F.try_variant_get(leaf, "$", "timestamp_ntz")
     return F.try_variant_get(leaf, "$", _SPARK_TYPES[field.kind])
 
 
+@functools.lru_cache(maxsize=None)
+def _typed_struct_sql(obj: str, fields: tuple[Field, ...]) -> str:
+    return "named_struct(" + ", ".join(f"{_lit(f.name)}, {_typed_sql(_leaf(obj, f.name), f)}" for f in fields) + ")"
+
+
 def typed_struct(obj: str, fields: list[Field]) -> Column:
-    return F.struct(*[typed_value(F.col(f"{obj}.{f.name}"), f).alias(f.name) for f in fields])
+    return F.expr(_typed_struct_sql(obj, tuple(fields)))
 
 
 UNREADABLE = ("value is not valid UTF-8", "value is not valid JSON", "value is not a JSON object")
 
 
-def unreadable(value: Column) -> Column:
-    """Why a value that failed its checks is not even a JSON object, or NULL if it is one.
-
-    Only evaluated for records already failing, so the extra parse costs
-    nothing on good records.
-    """
-    text = value.cast("string")
-    v = F.try_parse_json(text)
+def _unreadable_sql(value: str) -> str:
+    text = f"CAST({_q(value)} AS string)"
     return (
-        F.when(~F.is_valid_utf8(text), F.lit(UNREADABLE[0]))
-        .when(v.isNull(), F.lit(UNREADABLE[1]))
-        .when(~F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)), F.lit(UNREADABLE[2]))
+        f"CASE WHEN NOT is_valid_utf8({text}) THEN {_lit(UNREADABLE[0])}"
+        f" WHEN try_parse_json({text}) IS NULL THEN {_lit(UNREADABLE[1])}"
+        f" WHEN NOT coalesce(startswith(schema_of_variant(try_parse_json({text})), 'OBJECT'), false) THEN {_lit(UNREADABLE[2])} END"
     )
 
 
-def explain_problem(problem: Column, value: Column) -> Column:
-    """Prefer 'not UTF-8 / not JSON / not an object' over a field message when that is the cause."""
-    return F.when(problem.isNotNull(), F.coalesce(unreadable(value), problem))
+def explain_problem(problem: str, value: str) -> Column:
+    """Prefer 'not UTF-8 / not JSON / not an object' over a field message when that is the cause.
+
+    The extra parse runs only for records already failing.
+    """
+    return F.expr(f"CASE WHEN {_q(problem)} IS NOT NULL THEN coalesce({_unreadable_sql(value)}, {_q(problem)}) END")
 
 
 def _utf8_text(value: Column) -> Column:
@@ -218,6 +250,23 @@ def _utf8_text(value: Column) -> Column:
 ENVELOPE_KEYS = ["op", "ts_ms", "after", "before"]
 
 
+@functools.lru_cache(maxsize=None)
+def _envelope_problem_sql(fields: tuple[Field, ...]) -> str:
+    needs_after, needs_before = "_op IN ('r', 'c', 'u')", "_op IN ('u', 'd')"
+    reason = (
+        "CASE WHEN NOT coalesce(_t_op = 'STRING' AND _op IN ('r', 'c', 'u', 'd'), false) THEN 'op is missing or not one of r, c, u, d'"
+        " WHEN NOT coalesce(_t_ts = 'BIGINT', false) THEN 'ts_ms is missing or not an integer'"
+        f" WHEN {needs_after} AND _a IS NULL THEN 'after: image is missing or not an object'"
+        f" WHEN {needs_before} AND _b IS NULL THEN 'before: image is missing or not an object' END"
+    )
+    after = _field_errors_sql("_a", fields, "after.")
+    before = _field_errors_sql("_b", fields, "before.")
+    return (
+        f"CASE WHEN value IS NOT NULL THEN coalesce({reason}, CASE WHEN {needs_after} THEN {after} END,"
+        f" CASE WHEN {needs_before} THEN {before} END) END"
+    )
+
+
 def decode_envelopes(messages: DataFrame, image_fields: list[Field]) -> DataFrame:
     """Classify change-topic records and decode the usable ones.
 
@@ -230,7 +279,8 @@ def decode_envelopes(messages: DataFrame, image_fields: list[Field]) -> DataFram
     JSON type is probed once, in one projection, and the checks read those
     columns.
     """
-    names = [f.name for f in image_fields]
+    fields = tuple(image_fields)
+    names = [f.name for f in fields]
     env = messages.withColumn("_j", leaf_object(_utf8_text(F.col("value")), ENVELOPE_KEYS))
     env = env.select(
         "*",
@@ -241,36 +291,18 @@ def decode_envelopes(messages: DataFrame, image_fields: list[Field]) -> DataFram
         leaf_struct(F.col("_j.before"), names).alias("_b"),
     )
     env = with_probes(with_probes(env, "_a", image_fields), "_b", image_fields)
-    op = F.col("_op")
-    needs_after = op.isin("r", "c", "u")
-    needs_before = op.isin("u", "d")
-    bad_op = ~F.coalesce((F.col("_t_op") == F.lit("STRING")) & op.isin("r", "c", "u", "d"), F.lit(False))
-    bad_ts = ~F.coalesce(F.col("_t_ts") == F.lit("BIGINT"), F.lit(False))
-    reason = (
-        F.when(F.col("value").isNull(), F.lit(None).cast("string"))
-        .when(bad_op, F.lit("op is missing or not one of r, c, u, d"))
-        .when(bad_ts, F.lit("ts_ms is missing or not an integer"))
-        .when(needs_after & F.col("_a").isNull(), F.lit("after: image is missing or not an object"))
-        .when(needs_before & F.col("_b").isNull(), F.lit("before: image is missing or not an object"))
-    )
-    problem = F.coalesce(
-        reason,
-        F.when(needs_after, field_errors("_a", image_fields, "after.")),
-        F.when(needs_before, field_errors("_b", image_fields, "before.")),
-    )
-    checked = env.withColumn("_p0", F.when(F.col("value").isNotNull(), problem))
-    classified = checked.withColumn("_problem", explain_problem(F.col("_p0"), F.col("value"))).withColumn(
-        "outcome", F.when(F.col("value").isNull(), F.lit("tombstone")).when(F.col("_problem").isNotNull(), F.lit("error")).otherwise(F.lit("decoded"))
+    checked = env.withColumn("_p0", F.expr(_envelope_problem_sql(fields)))
+    classified = checked.withColumn("_problem", explain_problem("_p0", "value")).withColumn(
+        "outcome", F.expr("CASE WHEN value IS NULL THEN 'tombstone' WHEN _problem IS NOT NULL THEN 'error' ELSE 'decoded' END")
     )
-    ok = F.col("outcome") == "decoded"
-    return classified.select(
-        *[c for c in messages.columns],
+    return classified.selectExpr(
+        *[_q(c) for c in messages.columns],
         "outcome",
-        F.when(ok, op).alias("op"),
-        F.when(ok & needs_before, typed_struct("_b", image_fields)).alias("before"),
-        F.when(ok & needs_after, typed_struct("_a", image_fields)).alias("after"),
-        F.when(ok, F.try_variant_get(F.col("_j.ts_ms"), "$", "bigint")).alias("ts_ms"),
-        F.when(F.col("outcome") == "error", F.col("_problem")).alias("error"),
+        "CASE WHEN outcome = 'decoded' THEN _op END AS op",
+        f"CASE WHEN outcome = 'decoded' AND _op IN ('u', 'd') THEN {_typed_struct_sql('_b', fields)} END AS before",
+        f"CASE WHEN outcome = 'decoded' AND _op IN ('r', 'c', 'u') THEN {_typed_struct_sql('_a', fields)} END AS after",
+        "CASE WHEN outcome = 'decoded' THEN try_variant_get(_j.ts_ms, '$', 'bigint') END AS ts_ms",
+        "CASE WHEN outcome = 'error' THEN _problem END AS error",
     )
 
 
@@ -283,14 +315,15 @@ def decode_objects(messages: DataFrame, fields: list[Field], column: str = "valu
     obj = f"_{prefix}o"
     parsed = messages.withColumn(obj, leaf_object(_utf8_text(F.col(column)), [f.name for f in fields]))
     parsed = with_probes(parsed, obj, fields)
-    checked = parsed.withColumn("_p0", F.when(F.col(column).isNotNull(), field_errors(obj, fields)))
+    c = _q(column)
+    checked = parsed.withColumn("_p0", F.expr(f"CASE WHEN {c} IS NOT NULL THEN {_field_errors_sql(obj, tuple(fields), '')} END"))
     out = f"{prefix}outcome"
-    classified = checked.withColumn("_problem", explain_problem(F.col("_p0"), F.col(column))).withColumn(
-        out, F.when(F.col(column).isNull(), F.lit("tombstone")).when(F.col("_problem").isNotNull(), F.lit("error")).otherwise(F.lit("decoded"))
+    classified = checked.withColumn("_problem", explain_problem("_p0", column)).withColumn(
+        out, F.expr(f"CASE WHEN {c} IS NULL THEN 'tombstone' WHEN _problem IS NOT NULL THEN 'error' ELSE 'decoded' END")
     )
     return (
-        classified.withColumn(f"{prefix}error", F.when(F.col(out) == "error", F.col("_problem")))
-        .withColumn(f"{prefix}decoded", F.when(F.col(out) == "decoded", typed_struct(obj, fields)))
+        classified.withColumn(f"{prefix}error", F.expr(f"CASE WHEN {_q(out)} = 'error' THEN _problem END"))
+        .withColumn(f"{prefix}decoded", F.expr(f"CASE WHEN {_q(out)} = 'decoded' THEN {_typed_struct_sql(obj, tuple(fields))} END"))
         .drop("_p0", "_problem", obj, *[probe(obj, f.name) for f in fields])
     )
 

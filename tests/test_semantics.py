@@ -257,3 +257,18 @@ def test_retention_boundaries(spark, tmp_path):
     history = spark.createDataFrame(rows, DEAD_LETTERS)
     kept = dead_letter_retention(history, history.limit(0), str(tmp_path / "dlq"), F.lit(now).cast("timestamp_ntz"))
     assert sorted(r["offset"] for r in kept.collect()) == [1]
+
+
+def test_jdbc_dimension_read_in_key_ranges(spark):
+    # An in-memory database inside this process's JVM; no port is opened.
+    from ledgerline.sources.tables import read_jdbc_dimension
+
+    url = "jdbc:derby:memory:dims;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    d = os.path.join(data_root(), "sf0.001")
+    merchants = spark.read.parquet(f"{d}/merchants.parquet").select("merchant_id", "merchant_name", "category")
+    merchants.write.mode("overwrite").jdbc(url, "MERCHANTS", properties=props)
+    back = read_jdbc_dimension(spark, url, "MERCHANTS", "merchant_id", 0, 20, 4, props)
+    assert back.rdd.getNumPartitions() == 4
+    key = lambda r: r["merchant_id"]
+    assert sorted(back.collect(), key=key) == sorted(merchants.collect(), key=key)

@@ -71,11 +71,13 @@ def floor_ntz(ts: Column | str, seconds: int) -> Column:
 
 
 def minute_start(ts: Column | str) -> Column:
-    return F.date_trunc("minute", _c(ts))
+    """Start of the UTC minute holding a UTC wall time (``timestamp_ntz``)."""
+    return floor_ntz(ts, 60)
 
 
 def hour_start(ts: Column | str) -> Column:
-    return F.date_trunc("hour", _c(ts))
+    """Start of the UTC hour holding a UTC wall time (``timestamp_ntz``)."""
+    return floor_ntz(ts, 3600)
 
 
 def year_month(ts: Column | str) -> Column:
@@ -90,8 +92,12 @@ def shift(ts: Column | str, amount: str) -> Column:
 
 
 def seconds_floor(ts: Column | str) -> Column:
-    """Cut a time to whole seconds."""
-    return F.date_trunc("second", _c(ts))
+    """Cut a UTC wall time (``timestamp_ntz``) to whole seconds.
+
+    ``date_trunc`` would return a session-zone ``timestamp``; flooring the
+    epoch value keeps the type and is the same in every session time zone.
+    """
+    return floor_ntz(ts, 1)
 
 
 def format_millis(ts: Column | str) -> Column:

@@ -64,3 +64,17 @@ def test_matches_reference(spark, scale, name):
     d, con = scale
     job, sql = CASES[name]
     assert_same(job(spark, d), con, sql)
+
+
+@pytest.mark.parametrize("name", ["scalar_functions", "narrow_money", "signed_revenue", "on_time_revenue", "store_revenue", "dead_letter_summary"])
+def test_results_do_not_depend_on_session_time_zone(spark, name):
+    d = os.path.join(data_root(), "sf0.001")
+    job, sql = CASES[name]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = job(spark, d)
+        assert all(f.dataType.simpleString() != "timestamp" for f in df.schema.fields if f.name in ("window_start", "hour_start", "minute_start", "event_time"))
+        assert_same(df, duck(d), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -41,14 +41,24 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Session key remembering the private folder picked when no shared one is named.
+LOCAL_ROOT_KEY = "ledgerline.localWorkDir"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints written by jobs."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for tables and checkpoints written by jobs.
+
+    That is ``spark.checkpoint.dir``. It is a startup setting, so when it is
+    missing (local mode only) the folder picked here is remembered under a
+    session key of this library and given to the context as its checkpoint
+    folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_KEY, None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
         root = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(LOCAL_ROOT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -74,6 +74,13 @@ def lookup_join(
     return facts.join(table, on=key, how="left")
 
 
-def semi_join_keys(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``facts`` whose ``key`` is in ``keys``; each fact row appears once."""
-    return facts.join(keys.select(key), on=key, how="left_semi")
+def semi_join_keys(facts: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``facts`` whose ``key`` is in ``keys``; each fact row appears once.
+
+    A key set that passes the size check is broadcast, so ``facts`` is
+    filtered where it is read instead of being shuffled.
+    """
+    wanted = keys.select(key)
+    if fits_broadcast(wanted, broadcast_limit):
+        wanted = F.broadcast(wanted)
+    return facts.join(wanted, on=key, how="left_semi")

@@ -74,13 +74,14 @@ def lookup_join(
     return facts.join(table, on=key, how="left")
 
 
-def semi_join_keys(facts: DataFrame, keys: DataFrame, key: str, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``facts`` whose ``key`` is in ``keys``; each fact row appears once.
+def semi_join_keys(facts: DataFrame, keys: DataFrame, key: str | list[str], broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``facts`` whose ``key`` (one column or several) is in ``keys``; each fact row appears once.
 
     A key set that passes the size check is broadcast, so ``facts`` is
-    filtered where it is read instead of being shuffled.
+    filtered where it is read instead of being shuffled; when a key column
+    partitions ``facts`` on disk, Spark also skips the folders no key needs.
     """
-    wanted = keys.select(key)
+    wanted = keys.select(*([key] if isinstance(key, str) else key))
     if fits_broadcast(wanted, broadcast_limit):
         wanted = F.broadcast(wanted)
     return facts.join(wanted, on=key, how="left_semi")

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 # Rows per seq range: one range is sorted inside one task.
 ROWS_PER_RANGE = 4_000_000
+# Upper bound on the quantile sketch's accuracy (its memory grows with it).
+MAX_ACCURACY = 5_000_000
 
 
 def range_splits(source: DataFrame, order_col: str, rows_per_range: int, n_rows: int | None = None) -> list[float] | None:
@@ -34,7 +36,10 @@ def range_splits(source: DataFrame, order_col: str, rows_per_range: int, n_rows:
     if n_ranges == 1:
         return None
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = source.agg(F.percentile_approx(order_col, probs, 10_000).alias("q")).first()["q"]
+    # The sketch must resolve ranks finer than one range, or cut points repeat
+    # and ranges merge into oversized ones.
+    accuracy = min(max(10_000, 10 * n_ranges), MAX_ACCURACY)
+    cuts = source.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()["q"]
     return [-math.inf] + sorted({float(c) for c in cuts}) + [math.inf]
 
 

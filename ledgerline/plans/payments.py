@@ -27,6 +27,7 @@ from ledgerline.operators import changes as ch
 from ledgerline.operators.lookups import lookup_join, semi_join_keys
 from ledgerline.operators.windows import signed_totals, table_count, tumbling_totals
 from ledgerline.schemas import ENRICHED_COLUMNS, TRANSACTION_FIELDS
+from ledgerline.session import new_run_dir
 from ledgerline.sources.tables import read_table
 
 KEY = "transaction_id"
@@ -429,10 +430,20 @@ def latest_by_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.where(~F.col("v.is_delete")).select("v.img.*")
 
 
+CLEAN = "ok"
+
+
 def validate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changes that break the envelope rules, with the first rule broken."""
-    checked = ch.validate_changes(changes_table(spark, tables_dir), KEY, "transaction_time")
-    return checked.where(F.col("reason").isNotNull()).select("seq", "op", "reason")
+    """Quarantine the changes that break the envelope rules; return them with the first rule broken.
+
+    The checked log is written once, split by reason; the breaking rows are
+    read back from the quarantine folders and the clean ones stay available
+    downstream (:func:`quarantine_changes`).
+    """
+    target = new_run_dir(spark, "validate_changes") + "/checked"
+    quarantine_changes(changes_table(spark, tables_dir), target)
+    stored = spark.read.parquet(target)
+    return stored.where(F.col("reason") != F.lit(CLEAN)).select("seq", "op", "reason")
 
 
 def quarantine_changes(changes: DataFrame, quarantine_path: str) -> DataFrame:
@@ -440,11 +451,12 @@ def quarantine_changes(changes: DataFrame, quarantine_path: str) -> DataFrame:
 
     The checked changes are written once to ``quarantine_path`` with their
     reason, partitioned by ``reason``, and the clean rows are read back from
-    the same write, so the rule is evaluated once.
+    the same write, so the rule is evaluated once. Clean rows sit in the
+    ``reason=ok`` folder; every other folder is a quarantine.
     """
     checked = ch.validate_changes(changes, KEY, "transaction_time")
-    checked.withColumn("reason", F.coalesce("reason", F.lit("ok"))).write.mode("overwrite").partitionBy("reason").parquet(
+    checked.withColumn("reason", F.coalesce("reason", F.lit(CLEAN))).write.mode("overwrite").partitionBy("reason").parquet(
         quarantine_path
     )
     stored = changes.sparkSession.read.parquet(quarantine_path)
-    return stored.where(F.col("reason") == "ok").drop("reason")
+    return stored.where(F.col("reason") == F.lit(CLEAN)).drop("reason")

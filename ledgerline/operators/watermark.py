@@ -56,7 +56,7 @@ def max_before(
     order_col: str,
     value_col: str,
     out_col: str,
-    rows_per_range: int = ROWS_PER_RANGE,
+    rows_per_range: int | None = None,
     source: DataFrame | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
@@ -69,7 +69,7 @@ def max_before(
     from it, and ``n_rows`` may give its row count.
     """
     source = df if source is None else source
-    splits = range_splits(source, order_col, rows_per_range, n_rows)
+    splits = range_splits(source, order_col, rows_per_range or ROWS_PER_RANGE, n_rows)
     ranged = with_range(df, order_col, splits)
     inside = Window.partitionBy("_range").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_within", F.max(value_col).over(inside))

@@ -78,3 +78,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, name):
         assert_same(df, duck(d), sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+@pytest.mark.parametrize("name", ["on_time_revenue", "late_changes_report", "revenue_reconciliation", "stream_watermark"])
+def test_lateness_through_many_ranges(spark, monkeypatch, name):
+    from ledgerline.operators import watermark
+
+    # Small ranges force the two-pass path a large log takes.
+    monkeypatch.setattr(watermark, "ROWS_PER_RANGE", 500)
+    d = os.path.join(data_root(), "sf0.01")
+    job, sql = CASES[name]
+    assert_same(job(spark, d), duck(d), sql)

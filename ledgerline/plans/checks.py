@@ -24,7 +24,7 @@ TEXT_LIMITS = {
     "transactions": {"currency": 3, "status": 20, "payment_method": 20},
 }
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check queries
 DUPLICATE_KEYS_SQL = """WITH changes AS (SELECT DISTINCT * FROM transaction_changes),
 ids AS (SELECT 'customers' AS table_name, 'customer_id' AS column_name, CAST(customer_id AS VARCHAR) AS value FROM customers
         UNION ALL SELECT 'merchants', 'merchant_id', CAST(merchant_id AS VARCHAR) FROM merchants

@@ -30,7 +30,7 @@ from ledgerline.sources.tables import read_table
 DELAY_MS = 5_000
 WINDOW_MS = 60_000
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check queries
 _LATE_FLAGS = """WITH changes AS (SELECT DISTINCT * FROM transaction_changes),
 et AS (SELECT *, coalesce(after.transaction_time, before.transaction_time) AS tt,
               (coalesce(after.transaction_time, before.transaction_time)

@@ -10,7 +10,7 @@ collected. The shared steps:
 3. attach customer and merchant attributes by id with left joins, after any
    aggregation by id.
 
-Each job has a DuckDB reference query over the same tables (registered as
+Each job has a DuckDB check query over the same tables (registered as
 views under their table names) stating what it returns; the tests compare the
 two.
 """
@@ -34,7 +34,7 @@ KEY = "transaction_id"
 CUSTOMER_ATTRS = {"full_name": "customer_name", "city": "customer_city"}
 MERCHANT_ATTRS = {"merchant_name": "merchant_name", "category": "merchant_category"}
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check queries
 # Shared DuckDB fragments: distinct changes, the latest change per payment, the
 # current images, and event time floored to milliseconds.
 _DISTINCT_CHANGES = "changes AS (SELECT DISTINCT * FROM transaction_changes)"

@@ -25,7 +25,7 @@ from ledgerline.plans.payments import (
 )
 from ledgerline.sources.tables import read_table
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check queries
 REFUND_SUMMARY_SQL = f"""{CURRENT_PAYMENTS_CTE},
 ever AS (SELECT after.transaction_id AS transaction_id FROM changes
          WHERE after.status = 'SUCCESS' AND after.amount > 0 GROUP BY 1),

@@ -23,7 +23,7 @@ STORE_COLUMNS = ENRICHED_COLUMNS + ["ingested_at", "is_deleted", "batch_id", "se
 PAYMENT_VERSION = ["transaction_time", "seq"]
 WINDOW_VERSION = ["ingested_at", "batch_id", "transaction_count", "total_revenue"]
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check queries
 _LATEST_PAYMENT = """WITH s AS (SELECT DISTINCT * FROM enriched_store),
 r AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY transaction_time DESC, seq DESC,
                                    is_deleted DESC, ingested_at DESC, batch_id DESC) AS rn FROM s)"""

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference queries as multisets of rows."""
+"""Compare Spark results with DuckDB check queries as multisets of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Batch jobs against their DuckDB reference queries, on the small and the odd tables."""
+"""Batch jobs against their DuckDB check queries, on the small and the odd tables."""
 
 import os
 
@@ -60,7 +60,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, scale, name):
+def test_matches_duckdb_query(spark, scale, name):
     d, con = scale
     job, sql = CASES[name]
     assert_same(job(spark, d), con, sql)

@@ -114,6 +114,7 @@ def test_apply_defaults_fills_only_absent_currency(spark, tmp_path):
 
 
 def test_compact_log_keeps_last_record_per_key(spark):
+    # Made-up records for the test: two keys over two partitions, a tombstone, a NULL key and a repeat.
     rows = [
         (b"a", b"1", "t", 0, 1),
         (b"a", b"2", "t", 0, 2),

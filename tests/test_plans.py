@@ -53,3 +53,16 @@ def test_rewriting_an_archive_replaces_days(spark, tmp_path):
     archive.archive_changes(changes, target)
     archive.archive_changes(changes, target)
     assert archive.read_archive(spark, target).count() == changes.count()
+
+
+def test_rewriting_months_replaces_them(spark, tmp_path):
+    d = os.path.join(data_root(), "sf0.001")
+    revenue = spark.read.parquet(f"{d}/revenue_store.parquet")
+    target = str(tmp_path / "monthly")
+    store.store_monthly(revenue, target, "window_start", ["window_start", "merchant_id"])
+    again = store.store_monthly(revenue, target, "window_start", ["window_start", "merchant_id"])
+    assert again.count() == revenue.count()
+    # Files come out in key order inside each month.
+    first_file = sorted(again.inputFiles())[0]
+    keys = [(r["window_start"], r["merchant_id"]) for r in spark.read.parquet(first_file).collect()]
+    assert keys == sorted(keys)

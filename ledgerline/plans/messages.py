@@ -265,6 +265,25 @@ def dead_letter_retention_job(spark: SparkSession, tables_dir: str, now: str | N
     return dead_letter_retention(history, new, target, now_c)
 
 
+def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable records per topic and reason, with their first and last offsets.
+
+    Covers the payment change topic and both output topics, each read once
+    and decoded with its own rules; a partial aggregate per (topic, reason).
+    """
+    records = messages_table(spark, tables_dir)
+    changes = decode_payment_changes(records).select("topic", "partition", "offset", "outcome", "error")
+    outputs = [
+        msg.decode_objects(msg.distinct_records(topic(records, name)), fields).select("topic", "partition", "offset", "outcome", "error")
+        for name, fields in ((ENRICHED_TOPIC, msg.ENRICHED_VALUE_FIELDS), (REVENUE_TOPIC, msg.REVENUE_VALUE_FIELDS))
+    ]
+    decoded = changes.unionByName(outputs[0]).unionByName(outputs[1])
+    failed = msg.rows_where(decoded, F.col("outcome") == "error")
+    return failed.groupBy("topic", F.col("error").alias("reason")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
+    )
+
+
 def customer_dimension(customers: DataFrame, messages: DataFrame) -> DataFrame:
     """The current customer table: the export, then the customer change topic by offset.
 

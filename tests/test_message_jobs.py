@@ -122,3 +122,25 @@ def test_fraud_scores_cover_valid_payments(spark):
     assert sorted(r["transaction_id"] for r in scores) == sorted(valid)
     assert all(0.0 <= r["score"] < 1.0 and r["flagged"] == (r["score"] >= 0.5) for r in scores)
     assert any(r["flagged"] for r in scores) and not all(r["flagged"] for r in scores)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_dead_letter_reasons_count_every_failure(spark, scale):
+    d = os.path.join(data_root(), scale)
+    want = {}
+    for (t, _, _), r in _distinct_records(spark, d).items():
+        if t == M.TRANSACTIONS_TOPIC:
+            bad = brute.envelope_outcome(r["value"]) == "error"
+        elif t == M.ENRICHED_TOPIC:
+            bad = brute.value_outcome(r["value"], brute.ENRICHED_VALUE) == "error"
+        elif t == M.REVENUE_TOPIC:
+            bad = brute.value_outcome(r["value"], brute.REVENUE_VALUE) == "error"
+        else:
+            bad = False
+        if bad:
+            want[t] = want.get(t, 0) + 1
+    got = {}
+    for r in M.dead_letter_reasons(spark, d).collect():
+        assert r["reason"] and r["first_offset"] <= r["last_offset"]
+        got[r["topic"]] = got.get(r["topic"], 0) + r["records"]
+    assert got == want

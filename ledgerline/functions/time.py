@@ -43,11 +43,6 @@ def event_time(micros: Column | str) -> Column:
     return ntz_from_millis(event_millis(micros))
 
 
-def event_instant(micros: Column | str) -> Column:
-    """The same event time as an instant (``timestamp``), as watermarks need."""
-    return F.timestamp_millis(event_millis(micros))
-
-
 def utc_wall(ts: Column | str) -> Column:
     """An instant (``timestamp``) as UTC wall time (``timestamp_ntz``)."""
     return ntz_from_micros(F.unix_micros(_c(ts)))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import narrow_money
 from ledgerline.functions.predicates import PENDING, REFUNDED, SUCCESS, is_valid_payment
-from ledgerline.functions.time import event_millis, event_time, hour_start, minute_start, ntz_from_millis, year_month
+from ledgerline.functions.time import event_millis, event_time, hour_start, minute_start, ntz_from_millis, shift, year_month
 from ledgerline.operators import changes as ch
 from ledgerline.operators.lookups import lookup_join, semi_join_keys
 from ledgerline.operators.windows import signed_totals, table_count, tumbling_totals
@@ -401,7 +401,7 @@ def scalar_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
         et.alias("event_time"),
         minute_start(et).alias("minute_start"),
         year_month(et).alias("year_month"),
-        (et + F.expr("INTERVAL 30 DAYS")).alias("expires_at"),
+        shift(et, "30 DAYS").alias("expires_at"),
         "event_millis",
     )
 

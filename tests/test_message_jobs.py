@@ -144,3 +144,13 @@ def test_dead_letter_reasons_count_every_failure(spark, scale):
         assert r["reason"] and r["first_offset"] <= r["last_offset"]
         got[r["topic"]] = got.get(r["topic"], 0) + r["records"]
     assert got == want
+
+
+def test_backdated_inserts_are_flagged_in_fraud_features(spark):
+    from ledgerline.plans import reports
+
+    d = os.path.join(data_root(), "sf0.01")
+    late = {r["transaction_id"] for r in reports.backdated_inserts(spark, d).collect()}
+    scores = {r["transaction_id"]: r["backdated"] for r in fraud.suspicious_payment_scores(spark, d).collect()}
+    assert late, "the tables hold back-dated inserts"
+    assert all(scores[t] for t in late if t in scores)

@@ -66,3 +66,16 @@ def test_rewriting_months_replaces_them(spark, tmp_path):
     first_file = sorted(again.inputFiles())[0]
     keys = [(r["window_start"], r["merchant_id"]) for r in spark.read.parquet(first_file).collect()]
     assert keys == sorted(keys)
+
+
+def test_serving_tables_build_and_rebuild(spark, tmp_path):
+    from ledgerline.plans.pipeline import build_serving_tables
+
+    d = os.path.join(data_root(), "sf0.001")
+    target = str(tmp_path / "serving")
+    first = {r["table_name"]: r["row_count"] for r in build_serving_tables(spark, d, target, now="2026-04-03 00:00:00").collect()}
+    again = {r["table_name"]: r["row_count"] for r in build_serving_tables(spark, d, target, now="2026-04-03 00:00:00").collect()}
+    assert first == again
+    assert first["enriched_transactions"] == payments.enriched_transactions(spark, d).count()
+    assert first["merchant_revenue_1min"] == payments.merchant_revenue_1min(spark, d).count()
+    assert first["dead_letters"] > 0

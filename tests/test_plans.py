@@ -79,3 +79,15 @@ def test_serving_tables_build_and_rebuild(spark, tmp_path):
     assert first["enriched_transactions"] == payments.enriched_transactions(spark, d).count()
     assert first["merchant_revenue_1min"] == payments.merchant_revenue_1min(spark, d).count()
     assert first["dead_letters"] > 0
+
+
+def test_command_line_runner_writes_a_job_result(spark, tmp_path):
+    from ledgerline.run import main, resolve
+
+    d = os.path.join(data_root(), "sf0.001")
+    out = str(tmp_path / "counts")
+    main(["plans.payments.table_counts", d, "--out", out])
+    got = {r["table_name"]: r["row_count"] for r in spark.read.parquet(out).collect()}
+    want = {r["table_name"]: r["row_count"] for r in payments.table_counts(spark, d).collect()}
+    assert got == want
+    assert resolve("plans.lateness.on_time_revenue").__name__ == "on_time_revenue"

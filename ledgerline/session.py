@@ -9,11 +9,10 @@ temporary folder itself, and it then records it in the session.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job over the change log wants: adaptive execution coalesces the
 # many small shuffle partitions of a small batch and splits skewed join
@@ -65,9 +64,19 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; runs never share or clear folders."""
-    root = work_root(spark)
-    path = f"{root.rstrip('/')}/ledgerline/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh folder name for one run of ``job``; runs never share or clear folders.
+
+    Spark's writers create the folder, on whatever store the path names.
+    """
+    return f"{work_root(spark).rstrip('/')}/ledgerline/{job}/{uuid.uuid4().hex}"
+
+
+def write_and_reread(df: DataFrame, job: str) -> DataFrame:
+    """Store ``df`` in the shared folder and read it back.
+
+    The result no longer depends on the steps before it, so a lost executor
+    costs nothing that was stored, and several consumers share one computation.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,10 +10,10 @@ character trigrams' embeddings, so that new spellings still have a meaning.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -172,15 +172,15 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 4, epochs:
     Each round finds the worst window of every text, then corrects the scores
     of these windows in batches of ``size``.
     """
-    table, random = WordTable(), np.random.default_rng(seed)
-    read = [table.read(t) for t in texts]
-    hashes, trigrams, starts = table.rows(0)
-    lengths = np.diff(np.append(starts, len(trigrams)))
     counts = np.bincount(labels, minlength=2)
     if not counts.all():
         net = Network(np.empty(0, np.uint64))
         net.p["out"][:], net.p["bias"][0] = 0, 3.0 if counts[1] else -3.0
         return net
+    table, random = WordTable(), np.random.default_rng(seed)
+    read = [table.read(t) for t in texts]
+    hashes, trigrams, starts = table.rows(0)
+    lengths = np.diff(np.append(starts, len(trigrams)))
     distinct, number = np.unique(hashes, return_inverse=True)
     has = np.zeros((2, len(distinct)))
     for words, label in zip(read, labels, strict=True):
@@ -245,8 +245,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     are scored as a window without words.
     """
     rows = training_rows(docs.select("doc_id", "text"), labels, "toxic", folds, held_out, TRAINING_ROWS)
-    sample: pd.DataFrame = rows.toPandas().sort_values("doc_id")
-    net = docs.sparkSession.sparkContext.broadcast(train(sample["text"].tolist(), sample["label"].to_numpy(int)))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("label", pa.int32())])).sort_by("doc_id")
+        net = train(table["text"].to_pylist(), table["label"].to_numpy().astype(int))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net)])], ["network"])
+
+    # One task holds the bounded sample and trains; the driver sees the weights alone.
+    sample = rows.select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int"))
+    learned = sample.repartition(1).mapInArrow(learn, "network binary").first()
+    net = docs.sparkSession.sparkContext.broadcast(pickle.loads(learned["network"]) if learned else train([], np.empty(0, int)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = []

@@ -15,7 +15,7 @@ from ledgerline.operators.lookups import BROADCAST_ROW_LIMIT, fits_broadcast
 from ledgerline.plans.payments import CURRENT_PAYMENTS_CTE, KEY, changes_table, current_payments
 from ledgerline.sources.tables import read_table
 
-UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\\z"
 
 # Declared text lengths of the source tables, in characters.
 TEXT_LIMITS = {

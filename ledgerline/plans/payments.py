@@ -413,7 +413,8 @@ def latest_by_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``max(struct(updated_at, seq, ...))`` per id, NULL update times ranking
     lowest.
     """
-    changes = ch.distinct_changes(changes_table(spark, tables_dir))
+    # Copies of a change are equal, so the maximum needs no removal of them.
+    changes = changes_table(spark, tables_dir)
     cand = changes.select(
         "seq",
         F.when(F.col("op").isin(*ch.AFTER_OPS), F.col("after")).when(F.col("op") == "d", F.col("before")).alias("img"),

@@ -2,8 +2,7 @@
 
 Tables live as Parquet under one folder, one ``<name>.parquet`` each. Batch
 reads let Catalyst prune columns and push filters into the scan. Stream reads
-declare their schema up front, as Structured Streaming requires, and pick the
-table out of its folder with a file-name filter.
+declare their schema up front, as Structured Streaming requires.
 """
 
 from __future__ import annotations
@@ -30,14 +29,14 @@ def stream_table(
 ) -> DataFrame:
     """Read one stored table as a stream with its declared schema.
 
-    Every Parquet file in ``tables_dir`` whose name is ``<name>.parquet`` (or
-    lies in a folder of that name) becomes part of the stream, so new files
-    dropped next to it arrive as new micro-batches.
+    The table may be one Parquet file or a folder of part files; files added to
+    the folder later arrive as new micro-batches.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    # A stream wants a folder or a pattern; this pattern matches the table's own path alone.
+    return reader.parquet(table_path(tables_dir, f"{name[:-1]}[{name[-1]}]"))
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -54,12 +54,12 @@ def decode_payment_changes(messages: DataFrame) -> DataFrame:
     return msg.decode_envelopes(records, msg.TRANSACTION_IMAGE_FIELDS)
 
 
-def output_dead_letters(messages: DataFrame, now: Column) -> DataFrame:
-    """Dead letters of both output topics, each labelled with its source table."""
+def output_dead_letters(messages: DataFrame, now: Column, *more: str) -> DataFrame:
+    """Dead letters of both output topics, each labelled with its source table; ``more`` names further columns of the records."""
     parts = []
     for name, fields in ((ENRICHED_TOPIC, msg.ENRICHED_VALUE_FIELDS), (REVENUE_TOPIC, msg.REVENUE_VALUE_FIELDS)):
         records = msg.distinct_records(topic(messages, name))
-        parts.append(msg.dead_letter_rows(msg.decode_objects(records, fields), OUTPUT_SOURCES[name], now))
+        parts.append(msg.dead_letter_rows(msg.decode_objects(records, fields), OUTPUT_SOURCES[name], now, *more))
     return parts[0].unionByName(parts[1])
 
 
@@ -198,21 +198,27 @@ def expire_rows(spark: SparkSession, tables_dir: str, now: str = "2026-04-08 00:
     return out.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def serving_ingest(messages: DataFrame, target: str, now: Column) -> DataFrame:
-    """Load both output topics into month-partitioned serving tables.
+def serving_ingest(messages: DataFrame, target: str, now: Column, load: str = "1") -> DataFrame:
+    """Append both output topics to month-partitioned serving tables.
 
-    Dead letters go to ``target/dead_letters``; decoded enriched rows and
-    delete markers (NULL values) are appended with an ingest time to
-    ``target/enriched`` by month; decoded revenue rows to ``target/revenue``.
-    Returns the stored enriched table read back as one latest row per
-    payment (highest offset), deletes applied after the choice.
+    Dead letters go to ``target/dead_letters``, with their key; decoded enriched
+    rows and delete markers (NULL values) to ``target/enriched``; decoded revenue
+    rows to ``target/revenue``. Each load has partitions of its own: another
+    ``load`` adds to the tables, and running the same one again replaces only
+    what it wrote. Returns the stored payments whose newest record (highest
+    offset, over all loads) is a decoded row, neither a delete nor a dead letter.
     """
     spark = messages.sparkSession
-    msg_dl = output_dead_letters(messages, now).withColumn("year_month", year_month("ingested_at"))
-    write_partitioned(msg_dl, f"{target}/dead_letters", ["year_month"])
+
+    def append(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+        rows = rows.withColumn("load", F.lit(load))
+        write_partitioned(rows, f"{target}/{table}", ["year_month", "load"], keys)
+        return spark.read.schema(rows.schema).parquet(f"{target}/{table}")
+
+    letters = append(output_dead_letters(messages, now, "key").withColumn("year_month", year_month("ingested_at")), "dead_letters", [])
 
     enriched = msg.rows_where(decode_enriched(messages), F.col("outcome") != "error")
-    stored_e = enriched.select(
+    stored = enriched.select(
         *ENRICHED_COLUMNS,
         now.alias("ingested_at"),
         (F.col("outcome") == "tombstone").alias("is_deleted"),
@@ -220,17 +226,21 @@ def serving_ingest(messages: DataFrame, target: str, now: Column) -> DataFrame:
         F.col("offset").alias("seq"),
         year_month(F.coalesce(F.col("transaction_time"), utc_wall("timestamp"))).alias("year_month"),
     )
-    write_partitioned(stored_e, f"{target}/enriched", ["year_month"], ["transaction_id"])
+    table = append(stored, "enriched", ["transaction_id"])
 
     revenue = msg.rows_where(decode_revenue(messages), F.col("usable"))
-    stored_r = revenue.select(
+    stored = revenue.select(
         "window_start", "window_end", "merchant_id", "merchant_name", "merchant_category", "total_revenue", "transaction_count",
         now.alias("ingested_at"), F.col("offset"), year_month("window_start").alias("year_month"),
     )
-    write_partitioned(stored_r, f"{target}/revenue", ["year_month"], ["window_start", "merchant_id"])
+    append(stored, "revenue", ["window_start", "merchant_id"])
 
-    table = spark.read.parquet(f"{target}/enriched")
-    latest = latest_per_key(table, ["transaction_id"], ["seq"], ENRICHED_COLUMNS + ["is_deleted", "seq"])
+    # A payment whose newest record can't be read is in an unknown state, so its older rows don't stand in.
+    unreadable = letters.where(F.col("topic") == ENRICHED_TOPIC).select(
+        F.col("key").cast("string").alias("transaction_id"), F.col("offset").alias("seq"), F.lit(True).alias("is_deleted")
+    )
+    versions = table.unionByName(unreadable, allowMissingColumns=True)
+    latest = latest_per_key(versions, ["transaction_id"], ["seq"], ENRICHED_COLUMNS + ["is_deleted", "seq"])
     return drop_deleted(latest).select(*ENRICHED_COLUMNS)
 
 

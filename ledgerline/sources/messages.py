@@ -348,8 +348,8 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["topic", "partition", "offset"])
 
 
-def dead_letter_rows(failed: DataFrame, source_table: str | Column, ingested_at: Column) -> DataFrame:
-    """Dead-letter rows for records with an error: origin, position, reason and the raw bytes."""
+def dead_letter_rows(failed: DataFrame, source_table: str | Column, ingested_at: Column, *more: str) -> DataFrame:
+    """Dead-letter rows for records with an error: origin, position, reason, the raw bytes, and ``more`` of the record's columns."""
     src = F.lit(source_table) if isinstance(source_table, str) else source_table
     return rows_where(failed, F.col("outcome") == "error").select(
         ingested_at.alias("ingested_at"),
@@ -359,4 +359,5 @@ def dead_letter_rows(failed: DataFrame, source_table: str | Column, ingested_at:
         "offset",
         "error",
         F.col("value").alias("raw_message"),
+        *more,
     )

@@ -5,6 +5,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import fraud, messages as M, payments, store
 from tests import brute
@@ -56,10 +57,8 @@ def test_serving_ingest_reads_latest_decoded_value_per_key(spark, scale):
         if topic != M.ENRICHED_TOPIC:
             continue
         outcome = brute.value_outcome(r["value"], brute.ENRICHED_VALUE)
-        if outcome == "error":
-            continue
         key = None if r["key"] is None else bytes(r["key"]).decode()
-        last[key] = None if outcome == "tombstone" else json.loads(bytes(r["value"]))
+        last[key] = json.loads(bytes(r["value"])) if outcome == "decoded" else None
     want = {k: v for k, v in last.items() if v is not None}
     got = {r["transaction_id"]: r for r in M.serving_ingest_job(spark, d).collect()}
     assert set(got) == set(want)
@@ -68,6 +67,27 @@ def test_serving_ingest_reads_latest_decoded_value_per_key(spark, scale):
         assert str(got[k]["amount"]) == v["amount"] if v.get("amount") is not None else got[k]["amount"] is None
 
 
+def test_serving_loads_add_up_and_repeat_without_effect(spark, tmp_path):
+    d = os.path.join(data_root(), SCALES[0])
+    records, now = M.messages_table(spark, d), F.lit("2026-04-03").cast("timestamp_ntz")
+    whole = M.serving_ingest(records, f"{tmp_path}/whole", now).collect()
+    M.serving_ingest(records.where("offset % 2 = 0"), f"{tmp_path}/parts", now, "even")
+    for _ in range(2):
+        parts = M.serving_ingest(records.where("offset % 2 = 1"), f"{tmp_path}/parts", now, "odd").collect()
+    assert whole and sorted(map(str, parts)) == sorted(map(str, whole))
+    for table in ("dead_letters", "enriched", "revenue"):
+        assert spark.read.parquet(f"{tmp_path}/parts/{table}").count() == spark.read.parquet(f"{tmp_path}/whole/{table}").count()
+
+
+def test_an_unreadable_newest_record_hides_the_payment(spark, tmp_path):
+    """Records made up for this test: the second value of payment b is broken."""
+    good = '{"customer_id":1,"customer_name":"A","customer_city":"B","merchant_id":1,"merchant_name":"C","merchant_category":"D","amount":"1.00","currency":"VND","status":"SUCCESS","payment_method":"CASH","transaction_time":"2026-03-31 00:00:00.000"}'
+    rows = spark.createDataFrame([("a", good, 0), ("b", good, 1), ("b", "{", 2)], "k string, v string, offset long")
+    records = rows.selectExpr("cast(k AS binary) key", "cast(v AS binary) value", f"'{M.ENRICHED_TOPIC}' topic", "0 partition", "offset", "timestamp'2026-03-31 00:00:00' timestamp", "0 timestampType")
+    found = M.serving_ingest(records, str(tmp_path), F.lit("2026-04-03").cast("timestamp_ntz"))
+    assert [r["transaction_id"] for r in found.collect()] == ["a"]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_customer_dimension_from_messages(spark, scale):
     d = os.path.join(data_root(), scale)

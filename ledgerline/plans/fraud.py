@@ -1,21 +1,15 @@
-"""Fraud scores for payments, from the change log.
-
-Each current valid payment gets features that stand out in card fraud:
-
-* ``amount_z``: how far its amount lies above the customer's usual amount
-  (z-score over the customer's valid payments);
-* ``burst_10min``: the customer's payments (any status) in the same
-  10-minute event-time bucket;
-* ``merchants_1h``: distinct merchants the customer paid in the same hour;
-* ``failed_share``: share of the customer's payments that failed or errored;
-* ``unknown_customer``: no customer id, or one missing from the export;
-* ``backdated``: first captured more than an hour after its event time.
-
-They are combined into ``score`` in [0, 1) and ``flagged`` (score >= 0.5).
-Every customer-level feature is a partial aggregate joined back by key; the
-joins broadcast the aggregate when its row count allows and otherwise shuffle
-with adaptive skew splitting, so a customer holding a large share of all
-payments never lands in one task. No row-level Python runs.
+"""Fraud scores for payments, learned from the verdicts of analysts.
+
+Analysts review part of the payments. Each value of a trait (the payment's
+method, hour and amount, the customer's age, the merchant and its category,
+late capture) has a share of fraud among the reviewed payments. The logarithm of
+that share over the overall one is the value's evidence; values that few
+reviews have stay close to none. A payment's score is the probability that its
+evidence adds up to. Shares don't grow with traffic, so neither does the part
+of all payments that is flagged.
+
+Evidence is counted by partial aggregates, and its table has one row per value,
+so a merchant with a tenth of all payments costs no more than others.
 """
 
 from __future__ import annotations
@@ -28,14 +22,16 @@ from ledgerline.functions.time import event_millis, event_time
 from ledgerline.operators import changes as ch
 from ledgerline.operators.lookups import lookup_join
 from ledgerline.plans.payments import KEY, changes_table
+from ledgerline.session import write_and_reread
 from ledgerline.sources.tables import read_table
 
-FAILED_STATUSES = ("FAILED", "ERROR_SYSTEM")
-BURST_MS = 10 * 60 * 1000
 HOUR_MS = 60 * 60 * 1000
-BACKDATED_MS = HOUR_MS
-# Weights of the features in the score's exponent.
-WEIGHTS = {"amount_z": 0.35, "burst": 0.4, "merchants": 0.3, "failed_share": 1.5, "unknown_customer": 0.7, "backdated": 0.9}
+DAY_MS = 24 * HOUR_MS
+TRAITS = ["method", "hour", "amount_size", "customer_age", "merchant", "category", "capture"]
+# Reviews at the overall share that each value is given beforehand.
+PRIOR_REVIEWS = 50
+# A flagged payment is fraud at least one time in five.
+FLAG_SCORE = 0.2
 
 
 def payment_histories(changes: DataFrame) -> DataFrame:
@@ -47,61 +43,67 @@ def payment_histories(changes: DataFrame) -> DataFrame:
     return live.select("last.after.*", "first_ts_ms")
 
 
-def score_payments(changes: DataFrame, customers: DataFrame) -> DataFrame:
+def payment_traits(changes: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Every current payment with its traits as text; a missing trait is an empty one."""
     payments = payment_histories(changes).withColumn("event_ms", event_millis("transaction_time"))
-    valid = is_valid_payment()
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).withColumn("known", F.lit(True))
-
-    per_customer = payments.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.avg(F.when(valid, F.col("amount"))).cast("double").alias("c_mean"),
-        F.stddev_pop(F.when(valid, F.col("amount"))).cast("double").alias("c_std"),
-        (F.count(F.when(F.col("status").isin(*FAILED_STATUSES), 1)) / F.count(F.lit(1))).alias("failed_share"),
-    )
-    bursts = payments.where(F.col("customer_id").isNotNull()).groupBy(
-        "customer_id", (F.col("event_ms") - F.pmod("event_ms", F.lit(BURST_MS))).alias("burst_bucket")
-    ).agg(F.count(F.lit(1)).alias("burst_10min"))
-    spread = payments.where(F.col("customer_id").isNotNull() & valid).groupBy(
-        "customer_id", (F.col("event_ms") - F.pmod("event_ms", F.lit(HOUR_MS))).alias("hour_bucket")
-    ).agg(F.countDistinct("merchant_id").alias("merchants_1h"))
-
-    scored = payments.where(valid).withColumns(
-        {
-            "burst_bucket": F.col("event_ms") - F.pmod("event_ms", F.lit(BURST_MS)),
-            "hour_bucket": F.col("event_ms") - F.pmod("event_ms", F.lit(HOUR_MS)),
-        }
-    )
-    scored = lookup_join(scored, per_customer, "customer_id", {"c_mean": "c_mean", "c_std": "c_std", "failed_share": "failed_share"})
-    scored = lookup_join(scored, known, "customer_id", {"known": "known"})
-    scored = scored.join(bursts, on=["customer_id", "burst_bucket"], how="left").join(spread, on=["customer_id", "hour_bucket"], how="left")
-
-    amount_z = F.when(F.col("c_std") > 0, (F.col("amount").cast("double") - F.col("c_mean")) / F.col("c_std")).otherwise(F.lit(0.0))
-    unknown = F.col("customer_id").isNull() | F.col("known").isNull()
-    backdated = (F.col("first_ts_ms") - F.col("event_ms")) > F.lit(BACKDATED_MS)
-    features = scored.select(
+    payments = lookup_join(payments, customers.withColumn("known", F.lit(True)), "customer_id", {"known": "known", "created_at": "customer_since"})
+    payments = lookup_join(payments, merchants, "merchant_id", {"category": "merchant_category"})
+    days = F.greatest((F.col("event_ms") - F.unix_millis("customer_since")) / DAY_MS, F.lit(0))
+    backdated = F.coalesce(F.col("first_ts_ms") - F.col("event_ms") > HOUR_MS, F.lit(False))
+    traits = {
+        "method": F.upper(F.trim("payment_method")),
+        "hour": F.floor(F.pmod("event_ms", F.lit(DAY_MS)) / HOUR_MS),
+        "amount_size": F.floor(F.log2(F.greatest(F.col("amount").cast("double"), F.lit(1.0)))),
+        "customer_age": F.floor(F.log2(days + 1)),
+        "merchant": F.col("merchant_id"),
+        "category": F.trim("merchant_category"),
+        "capture": backdated,
+    }
+    return payments.select(
         KEY,
         "customer_id",
         "merchant_id",
         "amount",
         event_time("transaction_time").alias("event_time"),
-        amount_z.alias("amount_z"),
-        F.coalesce("burst_10min", F.lit(1)).cast("bigint").alias("burst_10min"),
-        F.coalesce("merchants_1h", F.lit(1)).cast("bigint").alias("merchants_1h"),
-        F.coalesce("failed_share", F.lit(0.0)).cast("double").alias("failed_share"),
-        unknown.alias("unknown_customer"),
-        F.coalesce(backdated, F.lit(False)).alias("backdated"),
+        F.col("known").isNull().alias("unknown_customer"),
+        backdated.alias("backdated"),
+        F.coalesce(is_valid_payment(), F.lit(False)).alias("valid"),
+        *[F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in traits.items()],
     )
-    exponent = (
-        F.lit(WEIGHTS["amount_z"]) * F.greatest(F.col("amount_z") - F.lit(2.0), F.lit(0.0))
-        + F.lit(WEIGHTS["burst"]) * F.greatest(F.col("burst_10min") - F.lit(3), F.lit(0))
-        + F.lit(WEIGHTS["merchants"]) * F.greatest(F.col("merchants_1h") - F.lit(2), F.lit(0))
-        + F.lit(WEIGHTS["failed_share"]) * F.col("failed_share")
-        + F.lit(WEIGHTS["unknown_customer"]) * F.col("unknown_customer").cast("double")
-        + F.lit(WEIGHTS["backdated"]) * F.col("backdated").cast("double")
+
+
+def trait_evidence(traits: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews and frauds per value of each trait: (trait, value, reviewed, frauds)."""
+    verdicts = reviews.where(F.col("is_fraud").isNotNull()).select(KEY, "is_fraud")
+    values = F.explode(F.array(*[F.struct(F.lit(t).alias("trait"), F.col(t).alias("value")) for t in TRAITS])).alias("of")
+    return traits.join(verdicts, KEY).select("is_fraud", values).groupBy("of.trait", "of.value").agg(
+        F.count("*").alias("reviewed"), F.count_if("is_fraud").alias("frauds")
     )
-    score = F.lit(1.0) - F.exp(-exponent)
-    return features.withColumn("score", score).withColumn("flagged", F.col("score") >= F.lit(0.5))
+
+
+def score_payments(changes: DataFrame, customers: DataFrame, merchants: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Valid current payments with ``score``, the probability of fraud, ``flagged``, and the trait that speaks most for fraud.
+
+    Without any reviews, or any fraud among them, every score is close to 0.
+    """
+    traits = write_and_reread(payment_traits(changes, customers, merchants), "payment_traits")
+    evidence = write_and_reread(trait_evidence(traits, reviews), "fraud_evidence")
+    total = evidence.where(F.col("trait") == TRAITS[0]).agg(F.sum("frauds").alias("frauds"), F.sum("reviewed").alias("reviewed")).first()
+    share = ((total["frauds"] or 0) + 0.5) / ((total["reviewed"] or 0) + 100)
+    weight = F.log((F.col("frauds") + PRIOR_REVIEWS * share) / (F.col("reviewed") + PRIOR_REVIEWS) / share)
+    evidence = evidence.withColumn("weight", weight)
+    scored = traits.where("valid")
+    for trait in TRAITS:
+        values = evidence.where(F.col("trait") == trait).select(F.col("value").alias(trait), "weight")
+        scored = lookup_join(scored, values, trait, {"weight": f"{trait}_weight"})
+    weights = {t: F.coalesce(f"{t}_weight", F.lit(0.0)) for t in TRAITS}
+    odds = F.lit(share / (1 - share)) * F.exp(sum(weights.values(), F.lit(0.0)))
+    reason = F.array_max(F.array(*[F.struct(w.alias("weight"), F.lit(t).alias("trait")) for t, w in weights.items()]))["trait"]
+    columns = [KEY, "customer_id", "merchant_id", "amount", "event_time", "unknown_customer", "backdated"]
+    return scored.select(*columns, reason.alias("main_reason"), (odds / (1 + odds)).alias("score")).withColumn("flagged", F.col("score") >= FLAG_SCORE)
 
 
 def suspicious_payment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fraud score and features for every current valid payment."""
-    return score_payments(changes_table(spark, tables_dir), read_table(spark, tables_dir, "customers"))
+    """Fraud score of every current valid payment, learned from the reviewed ones."""
+    dims = [read_table(spark, tables_dir, name) for name in ("customers", "merchants", "fraud_reviews")]
+    return score_payments(changes_table(spark, tables_dir), *dims)

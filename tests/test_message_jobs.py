@@ -140,7 +140,7 @@ def test_fraud_scores_cover_valid_payments(spark):
     scores = fraud.suspicious_payment_scores(spark, d).collect()
     valid = {r["transaction_id"] for r in payments.valid_transactions(spark, d).collect()}
     assert sorted(r["transaction_id"] for r in scores) == sorted(valid)
-    assert all(0.0 <= r["score"] < 1.0 and r["flagged"] == (r["score"] >= 0.5) for r in scores)
+    assert all(0.0 <= r["score"] < 1.0 and r["flagged"] == (r["score"] >= fraud.FLAG_SCORE) for r in scores)
     assert any(r["flagged"] for r in scores) and not all(r["flagged"] for r in scores)
 
 
@@ -174,3 +174,19 @@ def test_backdated_inserts_are_flagged_in_fraud_features(spark):
     scores = {r["transaction_id"]: r["backdated"] for r in fraud.suspicious_payment_scores(spark, d).collect()}
     assert late, "the tables hold back-dated inserts"
     assert all(scores[t] for t in late if t in scores)
+
+
+def test_fraud_scores_find_frauds_they_have_not_seen(spark):
+    d = os.path.join(data_root(), "sf0.1")
+    tables = [spark.read.parquet(f"{d}/{name}.parquet") for name in ("transaction_changes", "customers", "merchants", "fraud_reviews")]
+    held_out = F.pmod(F.crc32(F.col("transaction_id").cast("binary")), F.lit(2)) == 0
+    scores = fraud.score_payments(*tables[:3], tables[3].where(~held_out))
+    seen = scores.join(tables[3].where(held_out), "transaction_id").groupBy("is_fraud").agg(F.count("*").alias("n"), F.count_if("flagged").alias("flagged")).collect()
+    n, flagged = ({r["is_fraud"]: r[c] for r in seen} for c in ("n", "flagged"))
+    assert flagged[True] >= 0.3 * n[True]
+    assert flagged[True] >= 0.2 * (flagged[True] + flagged[False])
+
+
+def test_the_share_of_flagged_payments_does_not_grow_with_traffic(spark):
+    shares = [fraud.suspicious_payment_scores(spark, os.path.join(data_root(), s)).agg(F.avg(F.col("flagged").cast("int"))).first()[0] for s in ("sf0.01", "sf0.1")]
+    assert all(0.005 < s < 0.1 for s in shares)

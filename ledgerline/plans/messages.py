@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.time import instant_from_ntz, now_ntz, utc_wall, year_month
+from ledgerline.functions.time import now_ntz, utc_wall, year_month
 from ledgerline.operators.versions import compact_log as compact_records
 from ledgerline.operators.versions import drop_deleted, latest_per_key
-from ledgerline.schemas import CUSTOMER_IMAGE, ENRICHED_COLUMNS
+from ledgerline.schemas import CUSTOMER_IMAGE, ENRICHED_COLUMNS, MESSAGES
 from ledgerline.session import new_run_dir
-from ledgerline.sinks import keep_recent, write_partitioned
+from ledgerline.sinks import retain_partitions, write_partitioned
 from ledgerline.sources import messages as msg
 from ledgerline.sources.tables import read_table
 
@@ -171,31 +171,27 @@ def compact_log(spark: SparkSession, tables_dir: str, drop_tombstones: bool = Fa
     return compact_records(msg.distinct_records(messages_table(spark, tables_dir)), drop_tombstones)
 
 
-def expire_records(messages: DataFrame, now: Column, retained_topic: str = REVENUE_TOPIC, ttl: str = "7 DAYS") -> DataFrame:
-    """Drop records of ``retained_topic`` at least ``ttl`` old; other topics are kept."""
-    other = F.col("topic") != F.lit(retained_topic)
-    fresh = F.col("timestamp") + F.expr(f"INTERVAL {ttl}") > now
-    return messages.where(other | fresh)
+def expire_records(log: DataFrame, now: Column, rewritten: str, retained_topic: str = REVENUE_TOPIC, days: int = 7) -> DataFrame:
+    """Drop records of ``retained_topic`` at least ``days`` old from a log stored by topic and UTC day.
 
+    Only the day that the limit falls into is rewritten; other topics and later
+    days keep their files.
+    """
+    limit = now - F.make_dt_interval(F.lit(days))
+    last_day = F.to_date(limit)
+    ours = F.col("topic") == F.lit(retained_topic)
+    whole = F.coalesce(~ours, F.lit(True)) | F.col("day").isNull() | (F.col("day") > last_day)
+    fresh = utc_wall("timestamp") > limit
+    return retain_partitions(log, whole, ours & (F.col("day") == last_day), fresh, rewritten, ["topic", "day"])
 
-def expire_rows(spark: SparkSession, tables_dir: str, now: str = "2026-04-08 00:00:00") -> DataFrame:
-    """Apply the 7-day retention of the revenue topic to a day-partitioned copy of the log.
 
-    The log is stored by topic and UTC day; retention then reads it with a
-    day filter that prunes wholly expired day folders, filters the boundary
-    day by row, and rewrites the kept records to a new location.
-    """
-    now_ts = F.lit(now).cast("timestamp_ntz")
+def expire_rows(spark: SparkSession, tables_dir: str, now: str = "2026-04-08 00:00:00") -> DataFrame:
+    """Apply the 7-day retention of the revenue topic to the log, stored by topic and UTC day."""
     raw = messages_table(spark, tables_dir).withColumn("day", F.to_date(utc_wall("timestamp")))
     base = new_run_dir(spark, "expire_rows")
-    write_partitioned(raw, base + "/log", ["topic", "day"])
-    stored = spark.read.parquet(base + "/log")
-    cutoff_day = F.to_date(now_ts - F.expr("INTERVAL 8 DAYS"))
-    pruned = stored.where((F.col("topic") != F.lit(REVENUE_TOPIC)) | (F.col("day") >= cutoff_day))
-    kept = expire_records(pruned, instant_from_ntz(now_ts))
-    write_partitioned(kept, base + "/retained", ["topic", "day"])
-    out = spark.read.parquet(base + "/retained")
-    return out.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    write_partitioned(raw.hint("rebalance", "topic", "day"), base + "/log", ["topic", "day"])
+    log = spark.read.schema(raw.schema).parquet(base + "/log")
+    return expire_records(log, F.lit(now).cast("timestamp_ntz"), base + "/boundary").select(*MESSAGES.names)
 
 
 def serving_ingest(messages: DataFrame, target: str, now: Column, load: str = "1") -> DataFrame:
@@ -250,18 +246,20 @@ def serving_ingest_job(spark: SparkSession, tables_dir: str, now: str | None = D
     return serving_ingest(messages_table(spark, tables_dir), target, now_ntz(now))
 
 
-def dead_letter_retention(history: DataFrame, new_letters: DataFrame, target: str, now: Column, ttl: str = "30 DAYS") -> DataFrame:
-    """Merge new dead letters into the stored table and keep the last ``ttl``.
+def store_dead_letters(letters: DataFrame, table: str) -> DataFrame:
+    """Append dead letters to the table stored by year and month of ``ingested_at``; returns the table."""
+    by_month = letters.withColumn("year", F.year("ingested_at")).withColumn("month", F.month("ingested_at"))
+    by_month.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(table)
+    return letters.sparkSession.read.schema(by_month.schema).parquet(table)
 
-    The merged table is stored by year and month of ``ingested_at``; reading
-    it with a month filter skips wholly expired months, a row filter trims
-    the boundary month, and the kept rows are written to ``target``.
-    """
-    merged = history.unionByName(new_letters)
-    keep = keep_recent(merged, "ingested_at", ttl, now)
-    by_month = keep.withColumn("year", F.year("ingested_at")).withColumn("month", F.month("ingested_at"))
-    write_partitioned(by_month, target, ["year", "month"])
-    return history.sparkSession.read.parquet(target).drop("year", "month")
+
+def dead_letter_retention(stored: DataFrame, rewritten: str, now: Column, days: int = 30) -> DataFrame:
+    """Keep the last ``days`` of the stored dead letters; only the month that the limit falls into is rewritten."""
+    limit = now - F.make_dt_interval(F.lit(days))
+    month = F.col("year") * 12 + F.col("month")
+    last_month = F.year(limit) * 12 + F.month(limit)
+    kept = retain_partitions(stored, month > last_month, month == last_month, F.col("ingested_at") > limit, rewritten, ["year", "month"])
+    return kept.drop("year", "month")
 
 
 def dead_letter_retention_job(spark: SparkSession, tables_dir: str, now: str | None = DEFAULT_NOW) -> DataFrame:
@@ -270,9 +268,10 @@ def dead_letter_retention_job(spark: SparkSession, tables_dir: str, now: str | N
     history = read_table(spark, tables_dir, "dlq_history").select(
         utc_wall("ingested_at").alias("ingested_at"), "source_table", "topic", "partition", "offset", "error", "raw_message"
     )
-    new = output_dead_letters(messages_table(spark, tables_dir), now_c)
-    target = new_run_dir(spark, "dead_letter_retention") + "/dead_letters"
-    return dead_letter_retention(history, new, target, now_c)
+    base = new_run_dir(spark, "dead_letter_retention")
+    store_dead_letters(history, base + "/dead_letters")
+    stored = store_dead_letters(output_dead_letters(messages_table(spark, tables_dir), now_c), base + "/dead_letters")
+    return dead_letter_retention(stored, base + "/boundary", now_c)
 
 
 def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,9 +44,17 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_
     )
 
 
-def keep_recent(df: DataFrame, ts_col: str, ttl: str, now: F.Column) -> DataFrame:
-    """Rows whose ``ts_col + ttl`` is still after ``now``; a row exactly ``ttl`` old expires."""
-    return df.where(F.col(ts_col) + F.expr(f"INTERVAL {ttl}") > now)
+def retain_partitions(stored: DataFrame, whole: F.Column, boundary: F.Column, fresh: F.Column, rewritten: str, partition_cols: list[str]) -> DataFrame:
+    """A partitioned table after retention.
+
+    Partitions that ``whole`` names stay as they are, in their own files. Those
+    that ``boundary`` names hold fresh and expired rows: the ``fresh`` ones are
+    written anew, to ``rewritten``. Partitions that neither names have expired
+    as a whole; they are no longer part of the table and aren't read. ``whole``
+    and ``boundary`` use partition columns only.
+    """
+    write_partitioned(stored.where(boundary & fresh), rewritten, partition_cols)
+    return stored.where(whole).unionByName(stored.sparkSession.read.schema(stored.schema).parquet(rewritten))
 
 
 def ensure_tables(spark: SparkSession, database: str, tables: dict, location: str) -> list[str]:

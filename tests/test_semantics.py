@@ -245,7 +245,7 @@ def test_read_evolving_fills_missing_fields(spark, tmp_path):
 
 
 def test_retention_boundaries(spark, tmp_path):
-    from ledgerline.plans.messages import dead_letter_retention
+    from ledgerline.plans.messages import dead_letter_retention, store_dead_letters
     from ledgerline.schemas import DEAD_LETTERS
 
     now = dt.datetime(2026, 4, 3)
@@ -253,10 +253,14 @@ def test_retention_boundaries(spark, tmp_path):
         (now - dt.timedelta(days=30) + dt.timedelta(seconds=1), "s", "t", 0, 1, "e", b"x"),
         (now - dt.timedelta(days=30), "s", "t", 0, 2, "e", b"x"),
         (now - dt.timedelta(days=45), "s", "t", 0, 3, "e", b"x"),
+        (now, "s", "t", 0, 4, "e", b"x"),
     ]
-    history = spark.createDataFrame(rows, DEAD_LETTERS)
-    kept = dead_letter_retention(history, history.limit(0), str(tmp_path / "dlq"), F.lit(now).cast("timestamp_ntz"))
-    assert sorted(r["offset"] for r in kept.collect()) == [1]
+    stored = store_dead_letters(spark.createDataFrame(rows, DEAD_LETTERS), str(tmp_path / "dlq"))
+    kept = dead_letter_retention(stored, str(tmp_path / "boundary"), F.lit(now).cast("timestamp_ntz"))
+    assert sorted(r["offset"] for r in kept.collect()) == [1, 4]
+    # April keeps its file; March is written anew.
+    files = sorted(r[0].split(f"{tmp_path}/")[1].rsplit("/", 1)[0] for r in kept.select(F.input_file_name()).collect())
+    assert files == ["boundary/year=2026/month=3", "dlq/year=2026/month=4"]
 
 
 def test_jdbc_dimension_read_in_key_ranges(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import changes as ch
-from ledgerline.operators.lookups import BROADCAST_ROW_LIMIT, fits_broadcast
+from ledgerline.operators.lookups import fits_broadcast
 from ledgerline.plans.payments import CURRENT_PAYMENTS_CTE, KEY, changes_table, current_payments
 from ledgerline.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _anti(facts: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     keys = parents.select(key).where(F.col(key).isNotNull())
-    if fits_broadcast(keys, BROADCAST_ROW_LIMIT):
+    if fits_broadcast(keys):
         keys = F.broadcast(keys)
     return facts.where(F.col(key).isNotNull()).join(keys, on=key, how="left_anti")
 

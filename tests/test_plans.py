@@ -91,3 +91,15 @@ def test_command_line_runner_writes_a_job_result(spark, tmp_path):
     want = {r["table_name"]: r["row_count"] for r in payments.table_counts(spark, d).collect()}
     assert got == want
     assert resolve("plans.lateness.on_time_revenue").__name__ == "on_time_revenue"
+
+
+def test_a_shuffled_lookup_keeps_rows_without_a_key(spark):
+    from ledgerline.operators.lookups import fits_broadcast, lookup_join
+
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (None, "c")], "id long, note string")
+    names = spark.createDataFrame([(1, "one"), (1, "one"), (None, "none")], "id long, name string")
+    want = [(1, "a", "one"), (2, "b", None), (None, "c", None), (None, "c", None)]
+    for limit in (0, 1000):
+        got = lookup_join(facts, names, "id", {"name": "name"}, broadcast_limit=limit)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+    assert fits_broadcast(names, 3 * 16 + 10) and not fits_broadcast(names, 3 * 16 + 9)

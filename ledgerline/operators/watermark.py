@@ -3,83 +3,56 @@
 The on-time revenue rule needs, for every change, the highest event time of
 all changes that arrived before it (lower ``seq``): a running maximum over the
 whole log. A single window ordered by ``seq`` would put the whole log in one
-task. Instead the log is cut into contiguous ``seq`` ranges of about equal size
-(boundaries from ``percentile_approx``), and the maximum is computed in two
-passes: the highest event time of each range, prefix-maximised over the few
-range rows, and a windowed maximum inside each range. The range table has one
-row per range, so its size is bounded by the number of ranges chosen from the
-row count, and it is broadcast.
+task. Instead ``seq`` is cut into buckets of equal width. One partial aggregate
+gives each bucket's row count and highest event time; over this small table,
+neighbouring buckets are joined to ranges of about equal row counts, and each
+learns the maximum of all before it. A window inside each range does the rest.
+The number of buckets follows from the row count, a few for every range, so the
+bucket table stays small and is broadcast.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per seq range: one range is sorted inside one task.
 ROWS_PER_RANGE = 4_000_000
-# Upper bound on the quantile sketch's accuracy (its memory grows with it).
-MAX_ACCURACY = 5_000_000
+BUCKETS_PER_RANGE = 10
 
 
-def range_splits(source: DataFrame, order_col: str, rows_per_range: int, n_rows: int | None = None) -> list[float] | None:
-    """Equal-depth cut points of ``order_col`` giving ranges of about ``rows_per_range`` rows.
+def with_ranges(df: DataFrame, order_col: str, value_col: str, rows_per_range: int | None = None) -> DataFrame:
+    """Add ``_range``, a stretch of ``order_col`` that fits one task, and ``_before``, the maximum of ``value_col`` in all lower buckets.
 
-    None when one range holds everything. Only the cut points (one per range)
-    reach the driver.
+    Only the number of rows and the two ends of ``order_col`` reach the driver.
     """
-    n_rows = source.count() if n_rows is None else n_rows
-    n_ranges = max(1, math.ceil(n_rows / rows_per_range))
-    if n_ranges == 1:
-        return None
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    # The sketch must resolve ranks finer than one range, or cut points repeat
-    # and ranges merge into oversized ones.
-    accuracy = min(max(10_000, 10 * n_ranges), MAX_ACCURACY)
-    cuts = source.agg(F.percentile_approx(order_col, probs, accuracy).alias("q")).first()["q"]
-    return [-math.inf] + sorted({float(c) for c in cuts}) + [math.inf]
-
-
-def with_range(df: DataFrame, order_col: str, splits: list[float] | None) -> DataFrame:
-    """Add ``_range``: the index of the ``order_col`` range holding each row."""
-    if splits is None:
-        return df.withColumn("_range", F.lit(0.0))
-    keyed = df.withColumn("_order_d", F.col(order_col).cast("double"))
-    return Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range").transform(keyed).drop("_order_d")
+    per_range = rows_per_range or ROWS_PER_RANGE
+    rows, low, high = df.agg(F.count("*"), F.min(order_col), F.max(order_col)).first()
+    if rows <= per_range or low is None:
+        return df.withColumns({"_range": F.lit(0).cast("long"), "_before": F.lit(None).cast(df.schema[value_col].dataType)})
+    width = math.ceil((high - low + 1) / (BUCKETS_PER_RANGE * math.ceil(rows / per_range)))
+    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)))
+    buckets = bucketed.groupBy("_bucket").agg(F.count("*").alias("rows"), F.max(value_col).alias("top"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = buckets.select(
+        "_bucket",
+        F.floor(F.coalesce(F.sum("rows").over(earlier), F.lit(0)) / F.lit(per_range)).alias("_range"),
+        F.max("top").over(earlier).alias("_before"),
+    )
+    return bucketed.join(F.broadcast(ranges), on="_bucket", how="left").drop("_bucket")
 
 
-def max_before(
-    df: DataFrame,
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    rows_per_range: int | None = None,
-    source: DataFrame | None = None,
-    n_rows: int | None = None,
-) -> DataFrame:
+def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_range: int | None = None, distinct: bool = False) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over rows with a lower ``order_col``.
 
     Rows with the same ``order_col`` do not see each other. NULL values are
-    ignored; the first rows get NULL. ``source`` may be a cheaper frame with
-    the same maxima per ``order_col`` value (for example the input before
-    removing repeated rows); range cut points and range maxima are taken
-    from it, and ``n_rows`` may give its row count.
+    ignored; the first rows get NULL. ``distinct`` keeps one row of those with
+    the same ``order_col``, in the same shuffle.
     """
-    source = df if source is None else source
-    splits = range_splits(source, order_col, rows_per_range or ROWS_PER_RANGE, n_rows)
-    ranged = with_range(df, order_col, splits)
+    ranged = with_ranges(df, order_col, value_col, rows_per_range)
+    if distinct:
+        ranged = ranged.repartition("_range").dropDuplicates(["_range", order_col])
     inside = Window.partitionBy("_range").orderBy(F.col(order_col)).rangeBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_within", F.max(value_col).over(inside))
-    if splits is None:
-        return within.withColumnRenamed("_within", out_col).drop("_range")
-    per_range = with_range(source, order_col, splits).groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_range.select("_range", F.max("_range_max").over(earlier).alias("_before_range"))
-    return (
-        within.join(F.broadcast(prefix), on="_range", how="left")
-        .withColumn(out_col, F.greatest("_before_range", "_within"))
-        .drop("_range", "_within", "_before_range")
-    )
+    return ranged.withColumn(out_col, F.greatest("_before", F.max(value_col).over(inside))).drop("_range", "_before")

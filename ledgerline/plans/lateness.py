@@ -104,11 +104,7 @@ def window_start_ms(ms_col: str) -> F.Column:
 
 def flag_late(changes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """Distinct changes with ``event_ms``, ``watermark_ms`` and ``is_late``."""
-    timed = change_event_millis(ch.distinct_changes(changes))
-    # Repeated deliveries do not change any maximum, so range cut points and
-    # range maxima come from the raw log, without the deduplicating shuffle.
-    raw = change_event_millis(changes)
-    with_max = max_before(timed, "seq", "event_ms", "max_before_ms", source=raw, n_rows=changes.count())
+    with_max = max_before(change_event_millis(changes), "seq", "event_ms", "max_before_ms", distinct=True)
     watermark = F.col("max_before_ms") - F.lit(delay_ms)
     window_end = window_start_ms("event_ms") + F.lit(WINDOW_MS)
     late = F.coalesce(watermark >= window_end - F.lit(1), F.lit(False))

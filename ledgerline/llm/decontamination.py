@@ -5,7 +5,8 @@ first turned into a template: numbers, units after numbers, and names become
 typed placeholders. Windows of five template words are hash-joined with those
 of the benchmark. A document holds an item if it has at least 80% of the
 item's windows and the swapped values are consistent: within one occurrence, a
-value of the item always becomes the same value of the document.
+value of the item always becomes the same value of the document. The occurrence
+that agrees best decides; other text of the same form does not count against it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from ledgerline.sources.tables import read_table
 WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_CONSISTENT = 0.8
+# By how many words longer or shorter values may move the rest of an occurrence.
+DRIFT = 20
 
 # Units of measure and currencies that count as a placeholder after a number.
 UNITS = "mm cm m km in ft mi g kg t lb oz ml l s min h ms kb mb gb tb usd eur gbp dollars euros percent miles meters metres kilometers kilometres grams kilograms litres liters hours minutes seconds days years".split()
@@ -69,7 +72,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, text_key (hash of the document's text), coverage
     (share of the item's windows found) and consistent (share of swapped values
-    that agree; 1 where there are none). Repeated rows give one pair. Items and
+    that agree in the best occurrence; 1 where there are none). Repeated rows give one pair. Items and
     documents of fewer than five words match nothing.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -86,15 +89,27 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pairs = covered.select("text_key", "item_id").distinct()
     theirs = template_windows(again, ["text_key"]).withColumnRenamed("at", "doc_at")
     both = theirs.join(pairs, "text_key").join(items, ["item_id", "window"])
-    # An occurrence is a shift between the places in document and item.
-    places = both.select("text_key", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"), F.explode(F.sequence("at", F.col("at") + WINDOW - 1)).alias("place")).distinct()
+    both = write_and_reread(both.select("text_key", "item_id", "window", "at", (F.col("doc_at") - F.col("at")).alias("shift")).distinct(), "benchmark_matches")
+
+    # An occurrence has one shift between the places in document and item, or close ones if
+    # values differ in length, or is spread over the document. Stretches of shifts overlap by half.
+    stretch = F.floor(F.col("shift") / DRIFT)
+    spots = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), n.cast("long").alias("n")) for kind, n in ((0, F.col("shift")), (1, stretch), (1, stretch + 1), (2, F.lit(0)))])).alias("spot")
+    spot = ["text_key", "item_id", "spot"]
+    full = both.select("*", spots).groupBy(*spot).agg(F.countDistinct("window").alias("found")).join(sizes, "item_id").where(F.col("found") / F.col("n_windows") >= MIN_COVERAGE)
+    places = both.select("text_key", "item_id", "shift", F.explode(F.sequence("at", F.col("at") + WINDOW - 1)).alias("place")).distinct()
     item_slots = _slots(benchmark, "item_id").withColumnRenamed("value", "item_value")
     doc_slots = _slots(again, "text_key").withColumnsRenamed({"value": "doc_value", "place": "doc_place"})
     slots = places.join(item_slots, ["item_id", "place"]).withColumn("doc_place", F.col("place") + F.col("shift")).join(doc_slots, ["text_key", "doc_place"])
-    counts = slots.groupBy("text_key", "item_id", "shift", "item_value", "doc_value").agg(F.count("*").alias("n"))
-    agreeing = counts.groupBy("text_key", "item_id", "shift", "item_value").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-    consistent = agreeing.groupBy("text_key", "item_id").agg((F.sum("most") / F.sum("n")).alias("consistent"))
-    scored = covered.join(consistent, ["text_key", "item_id"], "left").withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
+    # Where several places of the document match one of the item, that in the largest piece counts.
+    pieces = both.groupBy("text_key", "item_id", "shift").agg(F.count("*").alias("size"))
+    value = F.max(F.struct("size", "shift", "item_value", "doc_value")).alias("value")
+    values = slots.join(pieces, ["text_key", "item_id", "shift"]).select("*", spots).groupBy(*spot, "place").agg(value).select(*spot, "value.*")
+    counts = values.groupBy(*spot, "shift", "item_value", "doc_value").agg(F.count("*").alias("n"))
+    agreeing = counts.groupBy(*spot, "shift", "item_value").agg(F.max("n").alias("most"), F.sum("n").alias("n"))
+    consistent = agreeing.groupBy(*spot).agg((F.sum("most") / F.sum("n")).alias("consistent"))
+    best = full.join(consistent, spot, "left").groupBy("text_key", "item_id").agg(F.max(F.coalesce("consistent", F.lit(1.0))).alias("consistent"))
+    scored = covered.join(best, ["text_key", "item_id"])
     return scored.where(F.col("consistent") >= MIN_CONSISTENT).select(*pair, "coverage", "consistent")
 
 

@@ -125,6 +125,15 @@ def test_items_are_found_with_other_numbers_and_names(spark):
     assert {r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6, 7}
 
 
+def test_items_are_found_beside_text_of_the_same_form(spark):
+    item = "What is 5 plus 5 and how did you get it"
+    sums = " ".join(f"what is {n} plus {n + 5} then" for n in range(30))
+    split = "How much is 5 plus 5 if Kofi has to add them in the head while the other children of the class are waiting"
+    texts = [item + ". Now, what is 3 plus 8", sums + " " + item + " " + sums, item.replace("plus 5", "plus 6"), sums, split.replace("Kofi", "Maria Anna") + " " + split.replace("plus 5", "plus 6")]
+    benchmark = spark.createDataFrame([(1, item), (2, split)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs_of(spark, texts), benchmark).collect()} == {(1, 1), (2, 1), (5, 2)}
+
+
 def test_mixture_meets_its_weights_and_repeats(spark):
     rows = [(i, "x" * 10, "en", "big" if i % 10 else "small", 10) for i in range(20_000)] + [(-1, None, None, None, None)]
     df = spark.createDataFrame(rows, DOCS).selectExpr("*", "0 AS copy_no")

@@ -66,6 +66,18 @@ class Kind:
     needs: str = ""
 
 
+# How many characters international account numbers have, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+# A number ends where its country says, whatever follows. Others take all that could belong to them.
+_BY_COUNTRY = "|".join(rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])" for length, codes in ACCOUNT_LENGTHS.items())
+ACCOUNT = rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_BY_COUNTRY}|[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}(?![A-Za-z0-9]))"
+
+
 # The quantifiers that end in a second plus never give back what they took. That
 # changes no match here, and keeps the matcher from recursing or rescanning on very
 # long runs of digits or letters. (?:\G|(?<![...])) starts a match only where a run
@@ -82,7 +94,7 @@ KINDS = (
     ),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda m: F.length(_digits(m)).between(13, 19) & passes_luhn(_digits(m)), 0.8, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile|fax", needs="+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_mod97, 0.9, "iban|account|konto|compte|cuenta", certain=False),
+    Kind("iban", ACCOUNT, passes_mod97, 0.9, "iban|account|konto|compte|cuenta", certain=False),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike(r"^(?:000|666|9)|-00-|-0000$"), 0.5, r"\bssn\b|social security", certain=False, needs="-"),
 )
 BASE_KINDS = tuple(k.name for k in KINDS if k.certain)

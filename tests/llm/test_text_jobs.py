@@ -107,6 +107,14 @@ def test_personal_data_equals_plain_search(spark):
     assert [s[0] for i in (6, 11, 12) for s in found[i]] == ["iban", "ssn"]
 
 
+def test_account_numbers_end_before_the_text_after_them(spark):
+    # Sample numbers made up for documentation, not real accounts.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{german} Bitte", f"{german} DANKE 500 EUR", f"{german} {british} OK", f"{german}X", f"an {british}, Bitte"]
+    found = {r.doc_id: [texts[r.doc_id - 1][s.start : s.end] for s in r.personal_data if s.kind == "iban"] for r in personal_data.find_personal_data(docs_of(spark, texts)).collect()}
+    assert found == {1: [german], 2: [german], 3: [german, british], 4: [], 5: [british]}
+
+
 def test_widespread_lines_go_once_each(spark):
     rows = [(i, f"menu\n{prose(i, 5)}\n  menu \n\nrare {i % 2}", "en", f"s{i}", 0) for i in range(1, 13)] + [(20, None, None, None, None), (21, "", "en", "s1", 0)]
     df = spark.createDataFrame(rows, DOCS).selectExpr("*", "1 AS _kept", "9 AS n_removed_lines")

@@ -83,6 +83,15 @@ def test_repeats_equal_brute_force(spark, odd_texts):
     assert got == want
 
 
+def test_repeats_in_texts_that_share_an_id_or_have_none(spark):
+    passage = prose(30, 20)
+    long, short, copy = prose(31, 60) + " " + passage, prose(32, 30), prose(33, 40)
+    for i in (None, 5):
+        rows = [(1, passage), (i, long), (i, short), (i, copy), (i, copy)]
+        got = sorted((r.n_bytes, r.n_removed) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+        assert got == sorted([(len(long), len(passage)), *((len(t), 0) for t in (passage, short, copy, copy))])
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = {(length, tuple(sorted(zip(t.tolist(), p.tolist())))) for length, t, p in repeats.maximal_repeats([b"xxabcdeyy", b"zabcdew", b"qabcr"], least=3)}
     assert found == {(5, ((0, 2), (1, 1))), (3, ((0, 2), (1, 1), (2, 1)))}

@@ -92,6 +92,17 @@ def test_repeats_in_texts_that_share_an_id_or_have_none(spark):
         assert got == sorted([(len(long), len(passage)), *((len(t), 0) for t in (passage, short, copy, copy))])
 
 
+def test_anchors_in_many_places_are_not_sorted_in_one_task(spark, odd_texts, monkeypatch):
+    common = prose(40, 4)
+    texts = odd_texts + [prose(100 + i % 40, 12) + " " + common + " " + prose(200 + i % 30, 12) for i in range(60)]
+    docs = docs_of(spark, texts)
+    sorted_whole = sorted(repeats.remove_repeats(docs).collect())
+    looked_up, by_hash = [], repeats._repeated_by_hash
+    monkeypatch.setattr(repeats, "_repeated_by_hash", lambda rows: looked_up.append(rows.count()) or by_hash(rows))
+    monkeypatch.setattr(repeats, "BLOCK", 5)
+    assert sorted(repeats.remove_repeats(docs).collect()) == sorted_whole and looked_up[0] > 0
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = {(length, tuple(sorted(zip(t.tolist(), p.tolist())))) for length, t, p in repeats.maximal_repeats([b"xxabcdeyy", b"zabcdew", b"qabcr"], least=3)}
     assert found == {(5, ((0, 2), (1, 1))), (3, ((0, 2), (1, 1), (2, 1)))}

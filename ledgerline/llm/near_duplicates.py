@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.frames import broadcast_if_small
+from ledgerline.llm.frames import broadcast_if_small, column
 from ledgerline.llm.graph import connected_components
 from ledgerline.session import write_and_reread
 from ledgerline.sources.tables import read_table
@@ -194,12 +194,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary")
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, kept.
+def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """One row per document: doc_id, text_key, n_shingles, component (a set_key of the group), component_id (its smallest doc_id).
 
-    ``component_id`` is the smallest doc_id in the group; that document is the
-    one ``kept``. Documents without words are linked with nothing. Rows without
-    a doc_id are grouped too, and kept only where no document of the group has one.
+    Documents without words have no component.
     """
     signed = write_and_reread(_signed(docs, shingle_words), "signatures")
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("least_doc"))
@@ -241,22 +239,48 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         hubs *= 16
 
     if groups is None:
-        labelled = sets.select("set_key", F.col("least_doc").alias("component_id"))
+        labelled = sets.select("set_key", F.col("set_key").alias("component"), F.col("least_doc").alias("component_id"))
     else:
         joined = sets.select("set_key", "least_doc").join(groups, F.col("set_key") == F.col("node"), "left").select("set_key", "least_doc", F.coalesce("component", "set_key").alias("component"))
-        labelled = joined.join(joined.groupBy("component").agg(F.min("least_doc").alias("component_id")), "component").select("set_key", "component_id")
-    out = signed.select("doc_id", "n_shingles", "set_key").join(labelled, "set_key", "left")
+        labelled = joined.join(joined.groupBy("component").agg(F.min("least_doc").alias("component_id")), "component").select("set_key", "component", "component_id")
+    return signed.select("doc_id", "text_key", "n_shingles", "set_key").join(labelled, "set_key", "left").drop("set_key")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept.
+
+    ``component_id`` is the smallest doc_id in the group; that document is the
+    one ``kept``. Documents without words are linked with nothing. Rows without
+    a doc_id are grouped too, and kept only where no document of the group has one.
+    """
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return _grouped(docs, shingle_words, percent).select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
 def remove_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, that with the smallest doc_id.
+    """``docs`` with one row of each group of near-duplicates, that with the smallest doc_id.
 
-    Documents without words and rows without a doc_id stay.
+    Rows without a doc_id come last. Among equal ids the text's hash decides, and
+    of rows that agree in both any one stays. Documents without words all stay.
     """
-    surplus = write_and_reread(near_duplicate_groups(docs, shingle_words, percent).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "near_surplus")
-    return docs.join(broadcast_if_small(surplus), "doc_id", "left_anti").select(docs.columns)
+    rows = _grouped(docs, shingle_words, percent).where("n_shingles > 0").groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    rows = write_and_reread(rows, "near_rows")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_key"))
+    first = rows.groupBy("component").agg(F.min_by("text_key", order).alias("first_text"), F.min("doc_id").alias("first_doc"), F.count("*").alias("members"), F.max("n").alias("most")).where("members > 1 OR most > 1")
+    surplus = ~(F.col("text_key").eqNullSafe(F.col("first_text")) & F.col("doc_id").eqNullSafe(F.col("first_doc")))
+    marked = rows.join(broadcast_if_small(write_and_reread(first, "near_first")), "component").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text"), surplus.alias("_surplus"), "n").where("_surplus OR n > 1")
+    marked = write_and_reread(marked.drop("n"), "near_surplus")
+
+    def same(found: DataFrame) -> Column:
+        return (F.xxhash64(docs["text"]) == found["_text"]) & docs["doc_id"].cast("long").eqNullSafe(found["_doc"])
+
+    left = docs.join(broadcast_if_small(marked), same(marked), "left_anti")
+    repeated = marked.where("NOT _surplus")
+    if repeated.isEmpty():
+        return left
+    # Rows that agree in doc_id and text: one of each stays.
+    one = docs.join(broadcast_if_small(repeated), same(repeated)).groupBy(repeated["_doc"], repeated["_text"]).agg(F.first(F.struct(*[column(docs, c) for c in docs.columns])).alias("_row"))
+    return left.unionByName(one.select("_row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

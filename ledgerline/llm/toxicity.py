@@ -238,9 +238,11 @@ def score_texts(net: Network, batches: Iterator[list[str | None]]) -> Iterator[n
         yield _sigmoid(np.maximum.reduceat(scores, np.cumsum([0, *map(len, cut[:-1])])).astype(float))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, with_text_key: bool = False) -> DataFrame:
     """(doc_id, score) for every row of ``docs``, learned from ``labels`` (doc_id, toxic).
 
+    ``with_text_key`` adds text_key, the hash of the text.
+
     Documents of the held-out fold are never learned from. NULL and empty texts
     are scored as a window without words.
     """
@@ -256,25 +258,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     learned = sample.repartition(1).mapInArrow(learn, "network binary").first()
     net = docs.sparkSession.sparkContext.broadcast(pickle.loads(learned["network"]) if learned else train([], np.empty(0, int)))
 
+    keys = {"doc_id": F.col("doc_id").cast("long")} | ({"text_key": F.xxhash64("text")} if with_text_key else {})
+
+    names = list(keys)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = []
 
         def texts() -> Iterator[list[str | None]]:
             for batch in batches:
                 for part in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
-                    ids.append(part.column(0))
-                    yield part.column(1).to_pylist()
+                    ids.append(part.columns[:-1])
+                    yield part.columns[-1].to_pylist()
 
         for scores in score_texts(net.value, texts()):
-            yield pa.RecordBatch.from_arrays([ids.pop(), pa.array(scores)], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([*ids.pop(), pa.array(scores)], [*names, "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select(*[c.alias(name) for name, c in keys.items()], "text").mapInArrow(score, "".join(f"{name} long, " for name in names) + "score double")
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score 0.5 or more; rows without a doc_id stay."""
-    found = write_and_reread(score_toxicity(docs, labels).where("score >= 0.5 AND doc_id IS NOT NULL").select("doc_id").distinct(), "toxic_documents")
-    return docs.join(broadcast_if_small(found), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that score 0.5 or more, whether they have a doc_id or share one."""
+    found = score_toxicity(docs, labels, with_text_key=True).where("score >= 0.5").select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text")).distinct()
+    found = write_and_reread(found, "toxic_documents")
+    same = (F.xxhash64(docs["text"]) == found["_text"]) & docs["doc_id"].cast("long").eqNullSafe(found["_doc"])
+    return docs.join(broadcast_if_small(found), same, "left_anti")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,6 +63,14 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert all(got[i].n_shingles == len(s) and got[i].kept == (group[i] == i) for i, s in sets.items())
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three, four = (prose(i, 100) for i in range(50, 54))
+    rows = [(1, one), (1, one), (1, one + " end"), (2, one), (None, one), (None, two), (None, two), (None, two + " end"), (1, three), (None, four), (3, ""), (3, "")]
+    left = near_duplicates.remove_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    near = Counter((r.doc_id, r.text.removesuffix(" end")) for r in left)
+    assert near == {(1, one): 1, (None, two): 1, (1, three): 1, (None, four): 1, (3, ""): 2}
+
+
 def test_signatures_estimate_similarity():
     numbers = near_duplicates._mix(np.arange(3000, dtype=np.uint64))
     one, two = near_duplicates.superminhash([np.sort(numbers[:2000]), np.sort(numbers[1000:])], 196)
@@ -218,6 +226,10 @@ def test_classifiers_on_held_out_rows(spark):
     held = {r.doc_id for r in docs.where(quality.fold(5) == 0).collect()}
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, marks).collect()}
     assert np.mean([(score[i] >= 0.5) == t for i, _, t in labels if i in held]) >= 0.95 and len(score) == 602
+    vile, clean = prose(7001, 40) + " you wretched blockhead " + prose(7002, 40), prose(7003, 80) + "."
+    shared = spark.createDataFrame([(i, t, "en", "s", 0) for i in (None, 9004) for t in (vile, clean)], docs.schema)
+    left = toxicity.remove_toxic(docs.unionByName(shared), marks).where("doc_id IS NULL OR doc_id = 9004").collect()
+    assert {(r.doc_id, r.text) for r in left} == {(None, clean), (9004, clean)}
     score = {r.doc_id: r.score for r in quality.score_quality(docs, marks).collect()}
     assert np.mean([(score[i] >= 0.7) == q for i, q, _ in labels]) >= 0.95 and all(0 <= s <= 1 for s in score.values())
     assert toxicity.score_toxicity(docs, marks.limit(0)).count() == 602 and quality.score_quality(docs, marks.limit(0)).count() == 602

@@ -54,6 +54,22 @@ def decode_payment_changes(messages: DataFrame) -> DataFrame:
     return msg.decode_envelopes(records, msg.TRANSACTION_IMAGE_FIELDS)
 
 
+def classified_changes(records: DataFrame) -> DataFrame:
+    """Payment change records that are already distinct, decoded as far as the newest state needs; row by row, so it also runs on a stream."""
+    return msg.decode_envelopes(records, msg.TRANSACTION_IMAGE_FIELDS, timed=False)
+
+
+def payment_versions(classified: DataFrame, *more: str) -> DataFrame:
+    """What each decoded change leaves of its payment: the key, the ``position`` in the topic, whether it is ``live`` and its ``image``."""
+    return classified.where(F.col("outcome") == "decoded").select(
+        F.coalesce(F.col("after.transaction_id"), F.col("before.transaction_id")).alias("transaction_id"),
+        F.col("offset").alias("position"),
+        (F.col("op") != "d").alias("live"),
+        F.when(F.col("op") != "d", F.col("after")).alias("image"),
+        *more,
+    )
+
+
 def output_dead_letters(messages: DataFrame, now: Column, *more: str) -> DataFrame:
     """Dead letters of both output topics, each labelled with its source table; ``more`` names further columns of the records."""
     parts = []

@@ -43,6 +43,12 @@ def json_bytes(*cols) -> F.Column:
     return F.to_json(F.struct(*cols), JSON_OPTIONS).cast("binary")
 
 
+def enriched_value(time: F.Column | str) -> F.Column:
+    """The value of an enriched payment's message; ``time`` is its event time as UTC wall time."""
+    encoded = {"amount": F.col("amount").cast("string"), "transaction_time": format_millis(time)}
+    return json_bytes(*[encoded.get(c, F.col(c)).alias(c) for c in VALUE_COLUMNS])
+
+
 def upsert_messages(changes: DataFrame, customers: DataFrame, merchants: DataFrame) -> DataFrame:
     """One message per distinct change that enters, changes or leaves the valid set."""
     distinct = ch.distinct_changes(changes)
@@ -51,11 +57,7 @@ def upsert_messages(changes: DataFrame, customers: DataFrame, merchants: DataFra
     upserts = distinct.where(after_ok).select("seq", "after.*")
     upserts = lookup_join(upserts, customers, "customer_id", CUSTOMER_ATTRS)
     upserts = lookup_join(upserts, merchants, "merchant_id", MERCHANT_ATTRS)
-    encoded = {
-        "amount": F.col("amount").cast("string"),
-        "transaction_time": format_millis(event_time("transaction_time")),
-    }
-    value = json_bytes(*[encoded.get(c, F.col(c)).alias(c) for c in VALUE_COLUMNS])
+    value = enriched_value(event_time("transaction_time"))
     up = upserts.select("seq", F.col(KEY).cast("binary").alias("key"), value.alias("value"))
     deletes = distinct.where(~after_ok & before_ok).select(
         "seq", F.col("before.transaction_id").cast("binary").alias("key"), F.lit(None).cast("binary").alias("value")
@@ -73,8 +75,8 @@ def upsert_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target).select("seq", "key", "value")
 
 
-def revenue_messages(revenue: DataFrame) -> DataFrame:
-    """Append-only messages of minute revenue rows, keyed by window start and merchant."""
+def revenue_messages(revenue: DataFrame, *more: str) -> DataFrame:
+    """Append-only messages of minute revenue rows, keyed by window start and merchant; ``more`` names further columns to keep."""
     key = json_bytes(format_millis("window_start").alias("window_start"), F.col("merchant_id"))
     value = json_bytes(
         format_millis("window_end").alias("window_end"),
@@ -83,7 +85,7 @@ def revenue_messages(revenue: DataFrame) -> DataFrame:
         F.col("total_revenue").cast("string").alias("total_revenue"),
         F.col("transaction_count"),
     )
-    return revenue.select("window_start", "merchant_id", key.alias("key"), value.alias("value"))
+    return revenue.select("window_start", "merchant_id", key.alias("key"), value.alias("value"), *more)
 
 
 def append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

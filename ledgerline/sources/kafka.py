@@ -37,3 +37,8 @@ def read_topics_batch(spark: SparkSession, bootstrap: str, topics: list[str], op
 def write_topic(messages: DataFrame, bootstrap: str, topic: str) -> None:
     """Write ``key``/``value`` messages (a NULL value is a delete on a compacted topic) to ``topic``."""
     messages.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
+
+
+def write_records(records: DataFrame, bootstrap: str) -> None:
+    """Write records that name their own ``topic``, with ``key`` and ``value``."""
+    records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap).save()

@@ -251,9 +251,9 @@ ENVELOPE_KEYS = ["op", "ts_ms", "after", "before"]
 
 
 @functools.lru_cache(maxsize=None)
-def _envelope_problem_sql(fields: tuple[Field, ...], full: bool) -> str:
-    needs_after, needs_before = "_op IN ('r', 'c', 'u')", "_op IN ('u', 'd')" if full else "_op = 'd'"
-    needs_time = "true" if full else "false"
+def _envelope_problem_sql(fields: tuple[Field, ...], timed: bool) -> str:
+    needs_after, needs_before = "_op IN ('r', 'c', 'u')", "_op IN ('u', 'd')"
+    needs_time = "true" if timed else "false"
     reason = (
         "CASE WHEN NOT coalesce(_t_op = 'STRING' AND _op IN ('r', 'c', 'u', 'd'), false) THEN 'op is missing or not one of r, c, u, d'"
         f" WHEN {needs_time} AND NOT coalesce(_t_ts = 'BIGINT', false) THEN 'ts_ms is missing or not an integer'"
@@ -268,7 +268,7 @@ def _envelope_problem_sql(fields: tuple[Field, ...], full: bool) -> str:
     )
 
 
-def decode_envelopes(messages: DataFrame, image_fields: list[Field], full: bool = True) -> DataFrame:
+def decode_envelopes(messages: DataFrame, image_fields: list[Field], timed: bool = True) -> DataFrame:
     """Classify change-topic records and decode the usable ones.
 
     Adds ``outcome`` ('decoded', 'tombstone' or 'error'), ``op``, ``before``,
@@ -278,9 +278,8 @@ def decode_envelopes(messages: DataFrame, image_fields: list[Field], full: bool
     before for u, d) must be objects whose fields have the declared types.
     Unneeded images are not checked. Each record is parsed once; each field's
     JSON type is probed once, in one projection, and the checks read those
-    columns. With ``full`` false only what the newest state needs is asked for:
-    an update may lack ``before``, which is then not decoded, and any record
-    ``ts_ms``.
+    columns. With ``timed`` false a record may lack ``ts_ms``, which the newest
+    state does without.
     """
     fields = tuple(image_fields)
     names = [f.name for f in fields]
@@ -294,7 +293,7 @@ def decode_envelopes(messages: DataFrame, image_fields: list[Field], full: bool
         leaf_struct(F.col("_j.before"), names).alias("_b"),
     )
     env = with_probes(with_probes(env, "_a", image_fields), "_b", image_fields)
-    checked = env.withColumn("_p0", F.expr(_envelope_problem_sql(fields, full)))
+    checked = env.withColumn("_p0", F.expr(_envelope_problem_sql(fields, timed)))
     classified = checked.withColumn("_problem", explain_problem("_p0", "value")).withColumn(
         "outcome", F.expr("CASE WHEN value IS NULL THEN 'tombstone' WHEN _problem IS NOT NULL THEN 'error' ELSE 'decoded' END")
     )
@@ -302,7 +301,7 @@ def decode_envelopes(messages: DataFrame, image_fields: list[Field], full: bool
         *[_q(c) for c in messages.columns],
         "outcome",
         "CASE WHEN outcome = 'decoded' THEN _op END AS op",
-        f"CASE WHEN outcome = 'decoded' AND {"_op IN ('u', 'd')" if full else "_op = 'd'"} THEN {_typed_struct_sql('_b', fields)} END AS before",
+        f"CASE WHEN outcome = 'decoded' AND _op IN ('u', 'd') THEN {_typed_struct_sql('_b', fields)} END AS before",
         f"CASE WHEN outcome = 'decoded' AND _op IN ('r', 'c', 'u') THEN {_typed_struct_sql('_a', fields)} END AS after",
         "CASE WHEN outcome = 'decoded' THEN try_variant_get(_j.ts_ms, '$', 'bigint') END AS ts_ms",
         "CASE WHEN outcome = 'error' THEN _problem END AS error",

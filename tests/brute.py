@@ -82,8 +82,8 @@ def object_ok(obj, spec: dict) -> bool:
     return isinstance(obj, dict) and all(field_ok(obj.get(k), kind) for k, kind in spec.items())
 
 
-def envelope_outcome(raw: bytes | None) -> str:
-    """'tombstone', 'decoded' or 'error' for a payment change record."""
+def envelope_outcome(raw: bytes | None, timed: bool = True) -> str:
+    """'tombstone', 'decoded' or 'error' for a payment change record; ``timed`` demands its capture time."""
     if raw is None:
         return "tombstone"
     env = parse(raw)
@@ -93,7 +93,7 @@ def envelope_outcome(raw: bytes | None) -> str:
     if not isinstance(op, str) or op not in ("r", "c", "u", "d"):
         return "error"
     ts = env.get("ts_ms")
-    if not (isinstance(ts, int) and not isinstance(ts, bool)):
+    if timed and not (isinstance(ts, int) and not isinstance(ts, bool)):
         return "error"
     if op in ("r", "c", "u") and not object_ok(env.get("after"), IMAGE):
         return "error"

@@ -21,6 +21,8 @@ from ledgerline.sources.tables import read_table
 # Equal texts that are compared in one place, in bytes, with this much for each row beside its text.
 PART_BYTES = 16 << 20
 ROW_BYTES = 1 << 10
+# Characters of a text that splitters hold: Spark gathers a sample of them in the driver.
+HEAD = 32
 
 
 def normalised(text: Column) -> Column:
@@ -42,11 +44,13 @@ def _grouped(docs: DataFrame, carried: Column) -> DataFrame:
     crowded = broadcast_if_small(_crowded(normalised(text), docs))
     dealt = rows.withColumn("crowd", F.xxhash64("same")).join(crowded, "crowd", "left")
     dealt = dealt.withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "carried"), "parts"), F.lit(0)))
-    equal = Window.partitionBy("same", "part")
+    # Texts that begin alike are told apart by their hash, so that no beginning fills a range.
+    dealt = dealt.withColumn("head", F.substring("same", 1, HEAD))
+    equal = Window.partitionBy("head", "crowd", "same", "part")
     order = equal.orderBy(F.desc("n_chars"), F.asc_nulls_last("doc_id"))
     # Larger is better: the longest text, then the smallest id, a missing one last.
     best = F.struct("n_chars", F.bitwise_not("doc_id").alias("back"), "doc_id", "part")
-    found = dealt.repartitionByRange("same", "part").select(
+    found = dealt.repartitionByRange("head", "crowd", "part").select(
         "carried", "part", F.col("parts").isNotNull().alias("shared"), F.sha2("same", 256).alias("text_sha256"),
         F.row_number().over(order).alias("place"), F.first(best).over(order).alias("best"), F.count("*").over(equal).alias("size"),
     )

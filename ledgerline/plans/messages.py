@@ -16,7 +16,7 @@ from ledgerline.operators.versions import compact_log as compact_records
 from ledgerline.operators.versions import drop_deleted, latest_per_key
 from ledgerline.schemas import CUSTOMER_IMAGE, ENRICHED_COLUMNS, MESSAGES
 from ledgerline.session import new_run_dir
-from ledgerline.sinks import retain_partitions, write_partitioned
+from ledgerline.sinks import retain_partitions, store_load, write_partitioned
 from ledgerline.sources import messages as msg
 from ledgerline.sources.tables import read_table
 
@@ -187,27 +187,30 @@ def compact_log(spark: SparkSession, tables_dir: str, drop_tombstones: bool = Fa
     return compact_records(msg.distinct_records(messages_table(spark, tables_dir)), drop_tombstones)
 
 
-def expire_records(log: DataFrame, now: Column, rewritten: str, retained_topic: str = REVENUE_TOPIC, days: int = 7) -> DataFrame:
-    """Drop records of ``retained_topic`` at least ``days`` old from a log stored by topic and UTC day.
+def expire_records(spark: SparkSession, table: str, now: str | None, retained_topic: str = REVENUE_TOPIC, days: int = 7) -> DataFrame:
+    """Drop records of ``retained_topic`` at least ``days`` old from a catalog table partitioned by topic and UTC day.
 
-    Only the day that the limit falls into is rewritten; other topics and later
-    days keep their files.
+    Only the day that the limit falls into is rewritten, and earlier ones are
+    dropped; other topics and later days keep their files.
     """
-    limit = now - F.make_dt_interval(F.lit(days))
-    last_day = F.to_date(limit)
-    ours = F.col("topic") == F.lit(retained_topic)
-    whole = F.coalesce(~ours, F.lit(True)) | F.col("day").isNull() | (F.col("day") > last_day)
-    fresh = utc_wall("timestamp") > limit
-    return retain_partitions(log, whole, ours & (F.col("day") == last_day), fresh, rewritten, ["topic", "day"])
+    limit = now_ntz(now) - F.make_dt_interval(F.lit(days))
+    last_day = spark.range(1).select(F.to_date(limit).cast("string")).first()[0]
+
+    def age(partition: dict[str, str]) -> int:
+        if partition["topic"] != retained_topic:
+            return 1
+        return (partition["day"] > last_day) - (partition["day"] < last_day)
+
+    return retain_partitions(spark, table, age, utc_wall("timestamp") > limit)
 
 
 def expire_rows(spark: SparkSession, tables_dir: str, now: str = "2026-04-08 00:00:00") -> DataFrame:
-    """Apply the 7-day retention of the revenue topic to the log, stored by topic and UTC day."""
-    raw = messages_table(spark, tables_dir).withColumn("day", F.to_date(utc_wall("timestamp")))
-    base = new_run_dir(spark, "expire_rows")
-    write_partitioned(raw.hint("rebalance", "topic", "day"), base + "/log", ["topic", "day"])
-    log = spark.read.schema(raw.schema).parquet(base + "/log")
-    return expire_records(log, F.lit(now).cast("timestamp_ntz"), base + "/boundary").select(*MESSAGES.names)
+    """Apply the 7-day retention of the revenue topic to the log, stored as a table by topic and UTC day."""
+    log = messages_table(spark, tables_dir).withColumn("day", F.to_date(utc_wall("timestamp"))).hint("rebalance", "topic", "day")
+    folder = new_run_dir(spark, "expire_rows")
+    table = "topic_log_" + folder.rsplit("/", 1)[1]
+    log.write.format("parquet").option("path", folder).partitionBy("topic", "day").saveAsTable(table)
+    return expire_records(spark, table, now).select(*MESSAGES.names)
 
 
 def serving_ingest(messages: DataFrame, target: str, now: Column, load: str = "1") -> DataFrame:
@@ -262,32 +265,34 @@ def serving_ingest_job(spark: SparkSession, tables_dir: str, now: str | None = D
     return serving_ingest(messages_table(spark, tables_dir), target, now_ntz(now))
 
 
-def store_dead_letters(letters: DataFrame, table: str) -> DataFrame:
-    """Append dead letters to the table stored by year and month of ``ingested_at``; returns the table."""
+def store_dead_letters(letters: DataFrame, table: str, location: str, load: str) -> DataFrame:
+    """Append dead letters to a catalog table partitioned by load, year and month of ``ingested_at``; a repeated load replaces its rows."""
     by_month = letters.withColumn("year", F.year("ingested_at")).withColumn("month", F.month("ingested_at"))
-    by_month.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(table)
-    return letters.sparkSession.read.schema(by_month.schema).parquet(table)
+    return store_load(by_month, table, location, load, ["year", "month"])
+
+
+def dead_letter_retention(spark: SparkSession, table: str, now: str | None, days: int = 30) -> DataFrame:
+    """Keep the last ``days`` of the stored dead letters: older months are dropped, the one that the limit falls into is rewritten."""
+    limit = now_ntz(now) - F.make_dt_interval(F.lit(days))
+    last_month = tuple(spark.range(1).select(F.year(limit), F.month(limit)).first())
 
+    def age(partition: dict[str, str]) -> int:
+        month = int(partition["year"]), int(partition["month"])
+        return (month > last_month) - (month < last_month)
 
-def dead_letter_retention(stored: DataFrame, rewritten: str, now: Column, days: int = 30) -> DataFrame:
-    """Keep the last ``days`` of the stored dead letters; only the month that the limit falls into is rewritten."""
-    limit = now - F.make_dt_interval(F.lit(days))
-    month = F.col("year") * 12 + F.col("month")
-    last_month = F.year(limit) * 12 + F.month(limit)
-    kept = retain_partitions(stored, month > last_month, month == last_month, F.col("ingested_at") > limit, rewritten, ["year", "month"])
-    return kept.drop("year", "month")
+    return retain_partitions(spark, table, age, F.col("ingested_at") > limit).drop("load", "year", "month")
 
 
 def dead_letter_retention_job(spark: SparkSession, tables_dir: str, now: str | None = DEFAULT_NOW) -> DataFrame:
     """Append new output-topic dead letters to the stored history and keep 30 days."""
-    now_c = now_ntz(now)
     history = read_table(spark, tables_dir, "dlq_history").select(
         utc_wall("ingested_at").alias("ingested_at"), "source_table", "topic", "partition", "offset", "error", "raw_message"
     )
-    base = new_run_dir(spark, "dead_letter_retention")
-    store_dead_letters(history, base + "/dead_letters")
-    stored = store_dead_letters(output_dead_letters(messages_table(spark, tables_dir), now_c), base + "/dead_letters")
-    return dead_letter_retention(stored, base + "/boundary", now_c)
+    folder = new_run_dir(spark, "dead_letter_retention")
+    table = "dead_letters_" + folder.rsplit("/", 1)[1]
+    store_dead_letters(history, table, folder, "history")
+    store_dead_letters(output_dead_letters(messages_table(spark, tables_dir), now_ntz(now)), table, folder, "new")
+    return dead_letter_retention(spark, table, now)
 
 
 def dead_letter_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

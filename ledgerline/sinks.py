@@ -9,9 +9,16 @@ row-group skipping, and no single task receives a whole month.
 
 from __future__ import annotations
 
+import functools
+import operator
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.session import write_and_reread
+
 
 def _write_partitions(spark: SparkSession, df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,17 +51,46 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str], sort_
     )
 
 
-def retain_partitions(stored: DataFrame, whole: F.Column, boundary: F.Column, fresh: F.Column, rewritten: str, partition_cols: list[str]) -> DataFrame:
-    """A partitioned table after retention.
+def _partition(values: dict[str, str]) -> str:
+    return "PARTITION (" + ", ".join(f"`{name}` = '{value.replace(chr(92), chr(92) * 2).replace(chr(39), chr(92) + chr(39))}'" for name, value in values.items()) + ")"
+
 
-    Partitions that ``whole`` names stay as they are, in their own files. Those
-    that ``boundary`` names hold fresh and expired rows: the ``fresh`` ones are
-    written anew, to ``rewritten``. Partitions that neither names have expired
-    as a whole; they are no longer part of the table and aren't read. ``whole``
-    and ``boundary`` use partition columns only.
+def store_load(rows: DataFrame, table: str, location: str, load: str, partition_cols: list[str]) -> DataFrame:
+    """Store ``rows`` as one load of a catalog table partitioned by load and ``partition_cols``; returns the table.
+
+    The table is created at ``location`` if it is missing. Storing a load again
+    replaces what it stored before; other loads stay.
+    """
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        empty = rows.withColumn("load", F.lit(load)).limit(0)
+        empty.write.format("parquet").option("path", location).partitionBy("load", *partition_cols).saveAsTable(table)
+    data = [c for c in rows.columns if c not in partition_cols]
+    placed = rows.select(*data, *partition_cols).hint("rebalance", *partition_cols)
+    spark.sql(f"INSERT OVERWRITE {table} {_partition({'load': load})[:-1]}, {', '.join(partition_cols)}) SELECT * FROM {{placed}}", placed=placed)
+    return spark.table(table)
+
+
+def retain_partitions(spark: SparkSession, table: str, age: Callable[[dict[str, str]], int], fresh: F.Column) -> DataFrame:
+    """Apply a retention limit to a partitioned catalog table; returns the table.
+
+    ``age`` compares a partition with the limit by its values. Partitions below
+    it have expired as a whole and are dropped: the catalog forgets them, and Spark
+    deletes the files if it manages the table. Where it is zero the limit falls
+    into the partition, which is rewritten with its ``fresh`` rows. The others keep
+    their files. Only partition names are read for this.
     """
-    write_partitioned(stored.where(boundary & fresh), rewritten, partition_cols)
-    return stored.where(whole).unionByName(stored.sparkSession.read.schema(stored.schema).parquet(rewritten))
+    found = [dict(part.split("=", 1) for part in row[0].split("/")) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    found = [{name: unquote(value) for name, value in values.items()} for values in found]
+    expired = [_partition(values) for values in found if age(values) < 0]
+    if expired:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(expired)}")
+    for values in found:
+        if age(values) == 0:
+            own = functools.reduce(operator.and_, [F.col(name).cast("string") == value for name, value in values.items()])
+            left = write_and_reread(spark.table(table).where(own & fresh).drop(*values), "retained")
+            spark.sql(f"INSERT OVERWRITE {table} {_partition(values)} SELECT * FROM {{left}}", left=left)
+    return spark.table(table)
 
 
 def ensure_tables(spark: SparkSession, database: str, tables: dict, location: str) -> list[str]:

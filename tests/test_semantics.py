@@ -255,12 +255,21 @@ def test_retention_boundaries(spark, tmp_path):
         (now - dt.timedelta(days=45), "s", "t", 0, 3, "e", b"x"),
         (now, "s", "t", 0, 4, "e", b"x"),
     ]
-    stored = store_dead_letters(spark.createDataFrame(rows, DEAD_LETTERS), str(tmp_path / "dlq"))
-    kept = dead_letter_retention(stored, str(tmp_path / "boundary"), F.lit(now).cast("timestamp_ntz"))
-    assert sorted(r["offset"] for r in kept.collect()) == [1, 4]
-    # April keeps its file; March is written anew.
-    files = sorted(r[0].split(f"{tmp_path}/")[1].rsplit("/", 1)[0] for r in kept.select(F.input_file_name()).collect())
-    assert files == ["boundary/year=2026/month=3", "dlq/year=2026/month=4"]
+    letters = spark.createDataFrame(rows, DEAD_LETTERS)
+    months = lambda: sorted(r[0] for r in spark.sql("SHOW PARTITIONS test_letters").collect())
+    store_dead_letters(letters.where("offset < 4"), "test_letters", str(tmp_path / "dlq"), "old")
+    for _ in range(2):
+        stored = store_dead_letters(letters.where("offset = 4"), "test_letters", str(tmp_path / "dlq"), "new")
+        assert stored.count() == 4
+    assert months() == ["load=new/year=2026/month=4", "load=old/year=2026/month=2", "load=old/year=2026/month=3"]
+    april = spark.table("test_letters").where("month = 4").inputFiles()
+    for _ in range(2):
+        kept = dead_letter_retention(spark, "test_letters", "2026-04-03 00:00:00")
+        assert sorted(r["offset"] for r in kept.collect()) == [1, 4]
+        # February left the table, March is written anew, April keeps its file.
+        assert months() == ["load=new/year=2026/month=4", "load=old/year=2026/month=3"]
+        assert spark.table("test_letters").where("month = 4").inputFiles() == april
+    spark.sql("DROP TABLE test_letters")
 
 
 def test_jdbc_dimension_read_in_key_ranges(spark):

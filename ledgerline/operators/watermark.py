@@ -3,45 +3,41 @@
 The on-time revenue rule needs, for every change, the highest event time of
 all changes that arrived before it (lower ``seq``): a running maximum over the
 whole log. A single window ordered by ``seq`` would put the whole log in one
-task. Instead ``seq`` is cut into buckets of equal width. One partial aggregate
-gives each bucket's row count and highest event time; over this small table,
-neighbouring buckets are joined to ranges of about equal row counts, and each
-learns the maximum of all before it. A window inside each range does the rest.
-The number of buckets follows from the row count, a few for every range, so the
-bucket table stays small and is broadcast.
+task. Instead ``seq`` is cut at approximate quantiles into ranges of about equal
+row counts, however its values are spread. Each range learns the maximum of all
+before it from one partial aggregate, and a window inside each range does the
+rest. The table of ranges has one row for each and is broadcast.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per seq range: one range is sorted inside one task.
-ROWS_PER_RANGE = 4_000_000
-BUCKETS_PER_RANGE = 10
+ROWS_PER_RANGE = 1_000_000
 
 
 def with_ranges(df: DataFrame, order_col: str, value_col: str, rows_per_range: int | None = None) -> DataFrame:
-    """Add ``_range``, a stretch of ``order_col`` that fits one task, and ``_before``, the maximum of ``value_col`` in all lower buckets.
+    """Add ``_range``, a stretch of ``order_col`` that fits one task, and ``_before``, the maximum of ``value_col`` in all lower ranges.
 
-    Only the number of rows and the two ends of ``order_col`` reach the driver.
+    Only the number of rows and the cuts between ranges reach the driver.
     """
-    per_range = rows_per_range or ROWS_PER_RANGE
-    rows, low, high = df.agg(F.count("*"), F.min(order_col), F.max(order_col)).first()
-    if rows <= per_range or low is None:
-        return df.withColumns({"_range": F.lit(0).cast("long"), "_before": F.lit(None).cast(df.schema[value_col].dataType)})
-    width = math.ceil((high - low + 1) / (BUCKETS_PER_RANGE * math.ceil(rows / per_range)))
-    bucketed = df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(low)) / F.lit(width)))
-    buckets = bucketed.groupBy("_bucket").agg(F.count("*").alias("rows"), F.max(value_col).alias("top"))
-    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = buckets.select(
-        "_bucket",
-        F.floor(F.coalesce(F.sum("rows").over(earlier), F.lit(0)) / F.lit(per_range)).alias("_range"),
-        F.max("top").over(earlier).alias("_before"),
-    )
-    return bucketed.join(F.broadcast(ranges), on="_bucket", how="left").drop("_bucket")
+    rows = df.count()
+    ranges = math.ceil(rows / (rows_per_range or ROWS_PER_RANGE))
+    if ranges <= 1:
+        return df.withColumns({"_range": F.lit(0.0), "_before": F.lit(None).cast(df.schema[value_col].dataType)})
+    # Neighbours that are one number as doubles share a range, so the order holds.
+    placed = df.withColumn("_place", F.col(order_col).cast("double"))
+    cuts = placed.approxQuantile("_place", [i / ranges for i in range(1, ranges)], 1 / (4 * ranges))
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(placed).drop("_place")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranged.groupBy("_range").agg(F.max(value_col).alias("_top")).select("_range", F.max("_top").over(earlier).alias("_before"))
+    return ranged.join(F.broadcast(before), "_range")
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, rows_per_range: int | None = None, distinct: bool = False) -> DataFrame:

@@ -102,9 +102,14 @@ def window_start_ms(ms_col: str) -> F.Column:
     return c - F.pmod(c, F.lit(WINDOW_MS))
 
 
+# What lateness and revenue need of an image.
+NEEDED = [KEY, "merchant_id", "amount", "status", "transaction_time"]
+
+
 def flag_late(changes: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
-    """Distinct changes with ``event_ms``, ``watermark_ms`` and ``is_late``."""
-    with_max = max_before(change_event_millis(changes), "seq", "event_ms", "max_before_ms", distinct=True)
+    """Distinct changes with ``event_ms``, ``watermark_ms`` and ``is_late``; their images hold only the fields needed here."""
+    images = [F.when(F.col(i).isNotNull(), F.struct(*[F.col(f"{i}.{name}") for name in NEEDED])).alias(i) for i in ("before", "after")]
+    with_max = max_before(change_event_millis(changes.select("seq", "op", *images)), "seq", "event_ms", "max_before_ms", distinct=True)
     watermark = F.col("max_before_ms") - F.lit(delay_ms)
     window_end = window_start_ms("event_ms") + F.lit(WINDOW_MS)
     late = F.coalesce(watermark >= window_end - F.lit(1), F.lit(False))

@@ -20,17 +20,14 @@ from pyspark.sql import functions as F
 from ledgerline.session import write_and_reread
 
 
-def _write_partitions(spark: SparkSession, df: DataFrame) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def write_sorted_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str]) -> None:
+    """Write ``df`` partitioned by ``partition_cols`` with rows sorted by ``sort_cols`` in each file.
 
-
-def write_sorted_partitions(df: DataFrame, path: str, partition_cols: list[str], sort_cols: list[str], tasks: int | None = None) -> None:
-    """Write ``df`` partitioned by ``partition_cols`` with rows sorted by ``sort_cols`` in each file."""
-    spark = df.sparkSession
-    n = tasks or _write_partitions(spark, df)
+    No number of ranges is given, so adaptive execution joins small ones.
+    """
     order = partition_cols + sort_cols
     (
-        df.repartitionByRange(n, *order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

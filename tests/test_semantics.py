@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.watermark import max_before
+from ledgerline.operators.watermark import max_before, with_ranges
 from ledgerline.plans import dimensions, lateness, payments, reports, store
 from ledgerline.functions.money import narrow_money
 from tests.conftest import data_root
@@ -106,6 +106,15 @@ def test_latest_transactions_is_idempotent(spark, tmp_path):
     assert sorted(first.collect(), key=key) == sorted(again.collect(), key=key)
 
 
+def test_one_outlying_place_does_not_fill_a_range(spark):
+    rows = [(i, i % 97) for i in range(4_000)] + [(2**62, 5), (2**62 + 1, 6)]
+    df = spark.createDataFrame(rows, "seq long, v long").repartition(8)
+    sizes = [r[1] for r in with_ranges(df, "seq", "v", rows_per_range=500).groupBy("_range").count().collect()]
+    assert sum(sizes) == len(rows) and max(sizes) <= 1_000
+    found = {r.seq: r.m for r in max_before(df, "seq", "v", "m", rows_per_range=500).collect()}
+    assert all(found[i] == (max(range(min(i, 97))) if i else None) for i in range(4_000)) and found[2**62 + 1] == 96
+
+
 def test_apply_update_confirms_every_pending_payment(spark):
     d = os.path.join(data_root(), "sf0.001")
     ups = payments.apply_update(spark, d, now_us=1_800_000_000_000_000)

@@ -7,11 +7,15 @@ of the benchmark. A document holds an item if it has at least 80% of the
 item's windows and the swapped values are consistent: within one occurrence, a
 value of the item always becomes the same value of the document. The occurrence
 that agrees best decides; other text of the same form does not count against it.
+
+A long piece of an item leaks it too: an unbroken run of its words is enough if
+it is half of the item or more. Items of fewer than five words say too little as
+templates. They are looked for word by word, as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.frames import broadcast_if_small
@@ -21,6 +25,9 @@ from ledgerline.sources.tables import read_table
 WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_CONSISTENT = 0.8
+# An unbroken run of windows that is enough by itself: its length, and its share of the item.
+MIN_RUN = 20
+MIN_RUN_SHARE = 0.5
 # By how many words longer or shorter values may move the rest of an occurrence.
 DRIFT = 20
 
@@ -61,6 +68,33 @@ def template_windows(docs: DataFrame, keys: list[str]) -> DataFrame:
     return placed.select(*keys, "at", F.xxhash64("_first", *[F.get("_hashes", F.col("at") + k) for k in range(1, WINDOW)]).alias("window"))
 
 
+def _short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Pairs of a text and an item of fewer than five words that it holds as a whole: doc_id, text_key, item_id."""
+
+    def words(rows: DataFrame, *keys: str) -> DataFrame:
+        return _marked_words(rows, list(keys)).select(*keys, F.split(F.regexp_replace("_marked", "[\x01\x02\x03]", ""), " ").alias("words"))
+
+    phrase = F.concat_ws(" ", "words")
+    short = write_and_reread(words(benchmark, "item_id").where((F.size("words") < WINDOW) & (phrase != "")).select("item_id", phrase.alias("phrase")).distinct(), "short_items")
+    lengths = [r[0] for r in short.select(F.size(F.split("phrase", " "))).distinct().collect()]
+    if not lengths:
+        return docs.select("doc_id", "text_key").limit(0).crossJoin(short.select("item_id").limit(0))
+
+    def phrases(length: int) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size("words")), lambda at: F.concat_ws(" ", F.slice(F.col("words"), at, F.lit(length))))
+
+    held = words(docs, "doc_id", "text_key").select("doc_id", "text_key", F.explode(F.array_distinct(F.concat(*map(phrases, lengths)))).alias("phrase"))
+    return held.join(broadcast_if_small(short), "phrase").drop("phrase").distinct()
+
+
+def _runs(matches: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Where a long enough run of an item's windows stands unbroken: text_key, item_id and spot."""
+    order = Window.partitionBy("text_key", "item_id", "shift").orderBy("at")
+    runs = matches.withColumn("run", F.col("at") - F.row_number().over(order)).groupBy("text_key", "item_id", "shift", "run").agg(F.count("*").alias("n"))
+    long = runs.join(sizes, "item_id").where((F.col("n") >= MIN_RUN) & (F.col("n") >= MIN_RUN_SHARE * F.col("n_windows")))
+    return long.select("text_key", "item_id", F.struct(F.lit(0).alias("kind"), F.col("shift").cast("long").alias("n")).alias("spot")).distinct()
+
+
 def _slots(docs: DataFrame, key: str) -> DataFrame:
     """The placeholders of each text: ``key``, place, value."""
     words = _marked_words(docs, [key]).select(key, F.posexplode(F.split("_marked", " ")).alias("place", "value"))
@@ -72,8 +106,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, text_key (hash of the document's text), coverage
     (share of the item's windows found) and consistent (share of swapped values
-    that agree in the best occurrence; 1 where there are none). Repeated rows give one pair. Items and
-    documents of fewer than five words match nothing.
+    that agree in the best occurrence; 1 where there are none). Repeated rows give
+    one pair. Items of fewer than five words must occur word for word; those
+    without words match nothing.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     items = write_and_reread(template_windows(benchmark, ["item_id"]), "benchmark_windows")
@@ -82,9 +117,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pair = ["doc_id", "text_key", "item_id"]
     met = template_windows(keyed, ["doc_id", "text_key"]).join(broadcast_if_small(write_and_reread(wanted, "benchmark_hashes")), "window")
     found = met.groupBy(*pair).agg(F.countDistinct("window").alias("found")).join(sizes, "item_id")
-    covered = write_and_reread(found.select(*pair, (F.col("found") / F.col("n_windows")).alias("coverage")).where(F.col("coverage") >= MIN_COVERAGE), "benchmark_cover")
+    covered = write_and_reread(found.select(*pair, (F.col("found") / F.col("n_windows")).alias("coverage")).where(F.col("coverage") >= MIN_RUN_SHARE), "benchmark_cover")
 
-    # Only documents that hold most of an item are read again, for the values in its slots.
+    # Only documents that hold half of an item or more are read again, for the values in its slots.
     again = keyed.join(broadcast_if_small(covered.select("text_key").distinct()), "text_key", "left_semi").select("text_key", "text").dropDuplicates(["text_key"])
     pairs = covered.select("text_key", "item_id").distinct()
     theirs = template_windows(again, ["text_key"]).withColumnRenamed("at", "doc_at")
@@ -97,6 +132,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     spots = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), n.cast("long").alias("n")) for kind, n in ((0, F.col("shift")), (1, stretch), (1, stretch + 1), (2, F.lit(0)))])).alias("spot")
     spot = ["text_key", "item_id", "spot"]
     full = both.select("*", spots).groupBy(*spot).agg(F.countDistinct("window").alias("found")).join(sizes, "item_id").where(F.col("found") / F.col("n_windows") >= MIN_COVERAGE)
+    full = full.select(*spot).unionByName(_runs(both.select("text_key", "item_id", "shift", "at").distinct(), sizes)).distinct()
     places = both.select("text_key", "item_id", "shift", F.explode(F.sequence("at", F.col("at") + WINDOW - 1)).alias("place")).distinct()
     item_slots = _slots(benchmark, "item_id").withColumnRenamed("value", "item_value")
     doc_slots = _slots(again, "text_key").withColumnsRenamed({"value": "doc_value", "place": "doc_place"})
@@ -110,7 +146,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     consistent = agreeing.groupBy(*spot).agg((F.sum("most") / F.sum("n")).alias("consistent"))
     best = full.join(consistent, spot, "left").groupBy("text_key", "item_id").agg(F.max(F.coalesce("consistent", F.lit(1.0))).alias("consistent"))
     scored = covered.join(best, ["text_key", "item_id"])
-    return scored.where(F.col("consistent") >= MIN_CONSISTENT).select(*pair, "coverage", "consistent")
+    short = _short_items(keyed, benchmark).withColumns({"coverage": F.lit(1.0), "consistent": F.lit(1.0)})
+    return scored.where(F.col("consistent") >= MIN_CONSISTENT).select(*pair, "coverage", "consistent").unionByName(short)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

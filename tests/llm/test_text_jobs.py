@@ -170,6 +170,18 @@ def test_items_are_found_beside_text_of_the_same_form(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs_of(spark, texts), benchmark).collect()} == {(1, 1), (2, 1), (5, 2)}
 
 
+def test_long_pieces_and_short_items_are_found(spark):
+    item = " ".join(f"{w}{i}x" for i, w in enumerate(prose(77, 59).split()))
+    words = item.split()
+    piece, too_short = " ".join(words[5:50]), " ".join(words[5:30])
+    broken = " ".join(w if i % 12 else "other" for i, w in enumerate(words[5:50]))
+    texts = ["So " + piece + " and more", too_short, broken, "he said: Hello, big world! twice", "hello world big", "Hello big", None, ""]
+    benchmark = spark.createDataFrame([(1, item), (2, "hello big world"), (3, "Twice"), (4, ""), (5, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs_of(spark, texts), benchmark).collect()}
+    assert found == {(1, 1), (4, 2), (4, 3)}
+    assert {r.doc_id for r in decontamination.remove_contaminated(docs_of(spark, texts), benchmark).collect()} == {2, 3, 5, 6, 7, 8}
+
+
 def test_mixture_meets_its_weights_and_repeats(spark):
     rows = [(i, "x" * 10, "en", "big" if i % 10 else "small", 10) for i in range(20_000)] + [(-1, None, None, None, None)]
     df = spark.createDataFrame(rows, DOCS).selectExpr("*", "0 AS copy_no")

@@ -202,6 +202,43 @@ def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def watermark_backtest(spark: SparkSession, tables_dir: str, delays: tuple[int, ...] = (5, 60, 600, 3_600, 86_400)) -> DataFrame:
+    """How much minute revenue would go wrong under each watermark delay, in seconds.
+
+    One pass serves all delays: each change knows the longest delay that still
+    finds it late, and each window is summed once for every delay.
+    """
+    flagged = flag_late(changes_table(spark, tables_dir))
+    # How far the highest event time had passed the end of the change's window.
+    behind = F.col("watermark_ms") + F.lit(DELAY_MS) - (window_start_ms("event_ms") + F.lit(WINDOW_MS - 1))
+    entry = lambda ops, image, sign: F.when(F.col("op").isin(*ops) & is_valid_payment(image), F.struct(F.lit(sign).alias("sign"), F.col(image).alias("image")))
+    counted = F.array_compact(F.array(entry(ch.AFTER_OPS, "after", 1), entry(ch.BEFORE_OPS, "before", -1)))
+    rows = flagged.select(behind.alias("behind"), F.posexplode(counted).alias("place", "row")).select("behind", "place", "row.*")
+    amount = F.col("sign") * F.col("image.amount")
+    late = {d: F.coalesce(F.col("behind") >= d * 1_000, F.lit(False)) for d in delays}
+    sums = [
+        F.struct(
+            F.lit(d).cast("long").alias("delay_seconds"),
+            # A change with two counted images is one late change.
+            F.count_if(late[d] & (F.col("place") == 0)).alias("late_changes"),
+            F.coalesce(F.sum(F.when(late[d], amount)), F.lit(0)).cast("decimal(25,2)").alias("missed"),
+            F.coalesce(F.sum(F.when(late[d], F.col("sign"))), F.lit(0)).alias("missed_count"),
+        )
+        for d in delays
+    ]
+    windows = rows.groupBy(image_window_start(), F.col("image.merchant_id")).agg(F.array(*sums).alias("delays")).select(F.inline("delays"))
+    total = lambda money: F.coalesce(F.sum(F.when(money > 0, money)), F.lit(0)).cast("decimal(25,2)")
+    found = windows.groupBy("delay_seconds").agg(
+        F.sum("late_changes").alias("late_changes"),
+        F.count_if((F.col("missed") != 0) | (F.col("missed_count") != 0)).alias("wrong_windows"),
+        total(F.col("missed")).alias("missing_revenue"),
+        total(-F.col("missed")).alias("excess_revenue"),
+    )
+    # A log without payments has a row for each delay too.
+    every = spark.createDataFrame([(d,) for d in delays], "delay_seconds long")
+    return every.join(found, "delay_seconds", "left").na.fill(0)
+
+
 def closed_on_time_windows(changes: DataFrame, merchants: DataFrame, delay_ms: int = DELAY_MS) -> DataFrame:
     """On-time windows that the watermark has closed after the last change."""
     top = change_event_millis(changes).agg(F.max("event_ms").alias("mx")).first()["mx"]

@@ -20,6 +20,8 @@ from ledgerline.sources.tables import read_table
 ACCEPTED = 0.8
 # Characters before a match in which context words count.
 CONTEXT_CHARS = 40
+# Matches in each of the lists in which those of a text are placed.
+LIST_LENGTH = 128
 
 
 def _digits(match: Column) -> Column:
@@ -110,11 +112,26 @@ def _spans(text: Column, matches: Column, kind: Kind) -> Column:
         start = acc["at"] + F.length(part["before"])
         end = start + F.length(part["match"])
         found = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"), F.lower(F.right(part["before"], F.lit(CONTEXT_CHARS))).alias("before"))
-        return F.when(part["match"].isNull(), acc).otherwise(F.struct(end.alias("at"), F.concat(acc["all"], F.array(found)).alias("all")))
-
-    placed = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("all")), place, lambda acc: acc["all"])
+        spans = F.when(kind.valid(part["match"]), F.concat(acc["all"], F.array(found))).otherwise(acc["all"])
+        return F.when(part["match"].isNull(), acc).otherwise(F.struct(end.alias("at"), spans.alias("all")))
+
+    def chars(some: Column) -> Column:
+        return F.aggregate(some, F.lit(0), lambda n, part: n + F.length(part["before"]) + F.coalesce(F.length(part["match"]), F.lit(0)))
+
+    # Each step of an aggregate copies what it has gathered, and a text may hold many thousand
+    # numbers. So parts go in short lists, each of which starts where those before it end.
+    def place_all(parts: Column) -> Column:
+        last = F.floor((F.size(parts) - 1) / LIST_LENGTH).cast("int")
+        lists = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(parts, i * LIST_LENGTH + 1, F.lit(LIST_LENGTH)))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        starts = F.aggregate(lists, begin, lambda acc, some: F.struct((acc["at"] + chars(some)).alias("at"), F.concat(acc["starts"], F.array(acc["at"])).alias("starts")), lambda acc: acc["starts"])
+        placed = F.zip_with(lists, starts, lambda some, at: F.aggregate(some, F.struct(at.alias("at"), none.alias("all")), place, lambda acc: acc["all"]))
+        return F.when(F.size(parts) > 0, F.flatten(placed)).otherwise(none)
+
+    # As the variable of a lambda, the parts are computed once.
+    placed = F.get(F.transform(F.array(parts), place_all), F.lit(0))
     scored = F.transform(
-        F.filter(placed, lambda s: kind.valid(s["match"])),
+        placed,
         lambda s: F.struct(
             F.lit(kind.name).alias("kind"),
             s["start"].alias("start"),

@@ -66,12 +66,24 @@ def read_record(record: bytes) -> dict:
     return {"page_id": number("WARC-Record-ID"), "record_type": fields["WARC-Type"], "payload": payload, "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"), "refers_to": number("WARC-Refers-To")}
 
 
+# Stores whose addresses Spark and the file library here write differently.
+STORE_NAMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def file_address(path: str) -> str:
+    """``path``, an address as Spark takes it, for the file library; dbfs:/ is a folder that all machines of its clusters mount."""
+    scheme, colon, rest = path.partition(":")
+    if colon and scheme == "dbfs":
+        return "/dbfs/" + rest.lstrip("/")
+    return STORE_NAMES.get(scheme, scheme) + colon + rest
+
+
 class _Bundle:
     """A bundle being written."""
 
     def __init__(self, folder: str) -> None:
         self.path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
-        store, name = fs.FileSystem.from_uri(self.path)
+        store, name = fs.FileSystem.from_uri(file_address(self.path))
         store.create_dir(name.rpartition("/")[0], recursive=True)
         # The name would make the stream compress once more.
         self.file, self.zstd = store.open_output_stream(name, compression=None), zstandard.ZstdCompressor(level=3)
@@ -104,7 +116,7 @@ class _Bundle:
 
 def read_seek_table(path: str) -> list[tuple[int, int]]:
     """Compressed and plain size of every frame of a bundle, from its end."""
-    store, name = fs.FileSystem.from_uri(path)
+    store, name = fs.FileSystem.from_uri(file_address(path))
     with store.open_input_file(name) as file:
         size = file.size()
         frames, _, magic = struct.unpack("<IBI", file.read_at(9, size - 9))
@@ -163,7 +175,7 @@ def read_archive(index: DataFrame, payloads: bool = True) -> DataFrame:
             records = []
             for row in batch.to_pylist():
                 if at != (row["bundle"], row["frame"]):
-                    store, name = fs.FileSystem.from_uri(row["bundle"])
+                    store, name = fs.FileSystem.from_uri(file_address(row["bundle"]))
                     with store.open_input_file(name) as file:
                         plain = zstd.decompress(file.read_at(row["frame_bytes"], row["frame_start"]))
                     at = (row["bundle"], row["frame"])

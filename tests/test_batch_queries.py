@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerline.plans import archive, checks, dimensions, lateness, payments, reports, store
+from ledgerline.plans import affinity, archive, checks, dimensions, lateness, payments, reports, store
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -29,6 +29,7 @@ CASES = {
     "latest_by_update": (payments.latest_by_update, payments.NEWEST_BY_UPDATE_SQL),
     "validate_changes": (payments.validate_changes, payments.ENVELOPE_RULES_SQL),
     "on_time_revenue": (lateness.on_time_revenue, lateness.ON_TIME_REVENUE_SQL),
+    "merchant_affinity": (affinity.merchant_affinity, affinity.MERCHANT_AFFINITY_SQL),
     "late_changes_report": (lateness.late_changes_report, lateness.LATE_CHANGES_SQL),
     "revenue_reconciliation": (lateness.revenue_reconciliation, lateness.REVENUE_RECONCILIATION_SQL),
     "stream_watermark": (lateness.stream_watermark, lateness.WATERMARK_SQL),

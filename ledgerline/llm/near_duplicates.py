@@ -13,6 +13,9 @@ sets' Jaccard similarity reaches a threshold, and linked documents form groups.
    buckets with others, on the full sets. What is then still unconnected gets
    more hubs, until every bucket is one group or all its pairs are settled.
    So groups of copies cost a comparison per member, not one per pair.
+4. Texts filled into one template are alike, but often not enough to be linked.
+   Before a crowded bucket gets more hubs, sets leave it that hold so many
+   shingles of their own that no other set can reach the threshold.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ BANDS = 2 * COLUMNS
 # Sketches hold 4 bits of each place, as bit planes of 4 words.
 SKETCH_BITS, SKETCH_WORDS = 4, 4
 
+# Open buckets of up to this many sets get more hubs without a look at what their sets share.
+FEW_SETS = 16
+
 # Elements hashed at once; bounds memory on very long texts.
 CHUNK = 1 << 16
 
@@ -126,9 +132,9 @@ def sketches(signatures: np.ndarray) -> np.ndarray:
 
 
 def most_different(percent: int) -> int:
-    """Places in which sketches of sets with that similarity differ at most: the mean and four standard deviations."""
+    """Places in which sketches of sets with that similarity differ at most: the mean and six standard deviations."""
     places, chance = ROWS * COLUMNS, (1 - percent / 100) * (1 - 2.0**-SKETCH_BITS)
-    return math.ceil(places * chance + 4 * math.sqrt(places * chance * (1 - chance)))
+    return math.ceil(places * chance + 6 * math.sqrt(places * chance * (1 - chance)))
 
 
 def _differing_places(x: Column, y: Column) -> Column:
@@ -194,6 +200,35 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary")
 
 
+def _with_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` (bucket, set_key, n, ...) without those that can't be linked with any other of their bucket.
+
+    Let o(A) be the number of A's elements that no other set here has. A and B have at most
+    |A| - o(A) elements in common and at least |A| + o(B) together. If that is too little even
+    with the smallest o in the bucket, A has no partner there.
+    """
+    large = members.groupBy("bucket").count().where(F.col("count") > FEW_SETS).select("bucket")
+    crowd = members.join(large, "bucket", "left_semi").select("set_key").distinct()
+    # Short numbers stand for the sets; stored, so that a repeated task gives the same ones.
+    numbered = write_and_reread(crowd.withColumn("number", F.monotonically_increasing_id()), "crowded_sets")
+    if numbered.isEmpty():
+        return members
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, elements in zip(batch.column(0), batch.column(1), strict=True):
+                found = np.frombuffer(elements.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), number.as_py()))], ["element", "number"])
+
+    held = numbered.join(sets, "set_key").select("number", "elements").mapInArrow(spread, "element long, number long")
+    single = held.groupBy("element").agg(F.min("number").alias("number"), F.max("number").alias("most")).where("number = most")
+    own = numbered.join(single.groupBy("number").agg(F.count("*").alias("own")), "number").select("set_key", "own")
+    counted = write_and_reread(members.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))), "own_elements")
+    least = counted.groupBy("bucket").agg(F.min("own").alias("least"), F.count("*").alias("size"))
+    possible = (F.col("size") <= FEW_SETS) | ((F.col("n") - F.col("own")) * 100 >= (F.col("n") + F.col("least")) * percent)
+    return counted.join(least, "bucket").where(possible).select(*members.columns)
+
+
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """One row per document: doc_id, text_key, n_shingles, component (a set_key of the group), component_id (its smallest doc_id).
 
@@ -235,7 +270,7 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         rest = open_members.join(groups, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key")).select(*open_members.columns, "component")
         split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
         left = rest.drop("component").join(split, "bucket", "left_semi").join(chosen.select("bucket", F.col("hub").alias("set_key")), ["bucket", "set_key"], "left_anti")
-        open_members = write_and_reread(left, "bucket_members")
+        open_members = write_and_reread(_with_possible_partners(write_and_reread(left, "bucket_members"), full, percent), "bucket_members")
         hubs *= 16
 
     if groups is None:

@@ -63,6 +63,19 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert all(got[i].n_shingles == len(s) and got[i].kept == (group[i] == i) for i, s in sets.items())
 
 
+def test_texts_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """150 texts have 72% in common, so none is linked; one of them has a near copy."""
+    template = " ".join(f"common{i}" for i in range(250))
+    texts = [template + " " + " ".join(f"own{i}x{j}" for j in range(46)) for i in range(150)]
+    texts.append(texts[76] + " end")
+    compared = []
+    confirm = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs_of(spark, texts)).collect()}
+    assert got == {i: i for i in range(1, 151)} | {151: 77}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     one, two, three, four = (prose(i, 100) for i in range(50, 54))
     rows = [(1, one), (1, one), (1, one + " end"), (2, one), (None, one), (None, two), (None, two), (None, two + " end"), (1, three), (None, four), (3, ""), (3, "")]

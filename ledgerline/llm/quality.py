@@ -3,8 +3,9 @@
 Each document gets a strength, linear in measures of its text. The chance
 that one document is preferred to another is the logistic function of the
 difference of their strengths, and the weights are learned from pairs of a
-good and a poor document. A quantile of the strengths, the share of poor
-documents, separates what to keep.
+good and a poor document, in which every labelled document takes part. A
+quantile of all their strengths, the share of poor documents, separates what to
+keep.
 """
 
 from __future__ import annotations
@@ -13,15 +14,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.labels import fold, training_rows
+from ledgerline.llm.labels import fold
 from ledgerline.session import write_and_reread
 from ledgerline.sources.tables import read_table
 
-# Labelled documents of each class that training takes at most.
-TRAINING_ROWS = 20_000
+# Documents meet several others where there would be fewer pairs than this.
+FEWEST_PAIRS = 100_000
+# Rows with measures that may be broadcast; they are about 200 bytes each.
+MEASURED_ROWS = 50_000
 KEEP = 0.7
 
 
@@ -62,30 +67,64 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, x array<double>")
 
 
-def learn_strength(good: np.ndarray, poor: np.ndarray, steps: int = 1500, pairs: int = 512, seed: int = 5) -> tuple[np.ndarray, float]:
-    """Weights of the measures and the strength that separates good from poor.
+def _numbered(labelled: DataFrame) -> DataFrame:
+    """``labelled`` with ``number``, which counts the rows of each label from 0, in an order that ids don't decide."""
+    parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = labelled.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
+    earlier = Window.partitionBy("label").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy("label", "part").count().select("label", "part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("label", "part").orderBy(F.xxhash64("doc_id"))
+    return dealt.join(F.broadcast(before), ["label", "part"]).select("label", "x", (F.row_number().over(inside) - 1 + F.col("before")).alias("number"))
 
-    Each step draws pairs of a good and a poor document and follows the gradient
-    of the logistic loss on the difference of their measures.
+
+def ranking_pairs(labelled: DataFrame, good: int, poor: int) -> DataFrame:
+    """(good, poor): measures of pairs of a good and a poor document; every row of ``labelled`` is in one at least.
+
+    ``labelled`` has doc_id, label and x, with ``good`` rows of label 1 and ``poor`` ones of label 0.
+    The more frequent label is dealt out in turn to the documents of the other.
+    """
+    many, few = max(good, poor), min(good, poor)
+    turns = min(few, -(-FEWEST_PAIRS // many))
+    # Stored, so that a repeated task finds the same numbers.
+    numbered = write_and_reread(_numbered(labelled), "numbered_measures")
+    frequent = F.lit(int(good >= poor))
+    one = numbered.where(F.col("label") == frequent).select(F.col("x").alias("a"), F.explode(F.sequence("number", F.col("number") + turns - 1)).alias("turn"))
+    two = numbered.where(F.col("label") != frequent).select(F.col("x").alias("b"), "number")
+    met = one.withColumn("number", F.col("turn") % few).join(F.broadcast(two) if few <= MEASURED_ROWS else two, "number")
+    return met.select(*[F.col(c).alias(name) for c, name in zip("ab", ("good", "poor") if good >= poor else ("poor", "good"), strict=True)])
+
+
+def learn_weights(pairs: DataFrame) -> list[float]:
+    """Weights of the measures under which the good document of each pair is the stronger one.
+
+    That is logistic regression on the difference of the measures. Half of the
+    differences are taken the other way round, so that both outcomes occur.
     """
-    if not len(good) or not len(poor):
-        width = len(measures(None))
-        return np.zeros(width), 0.0 if len(good) or not len(poor) else 1.0
-    both = np.concatenate([good, poor])
-    scale = both.std(axis=0) + 1e-3
-    random = np.random.default_rng(seed)
-    weights, slope, square = np.zeros(both.shape[1]), np.zeros(both.shape[1]), np.zeros(both.shape[1])
-    for step in range(1, steps + 1):
-        difference = (good[random.integers(len(good), size=pairs)] - poor[random.integers(len(poor), size=pairs)]) / scale
-        gradient = 1e-3 * weights - (difference / (1 + np.exp(np.clip(difference @ weights, -30, 30)))[:, None]).mean(axis=0)
-        slope, square = 0.9 * slope + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        weights -= 0.02 * slope / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    weights = weights / scale
-    return weights, float(np.quantile(both @ weights, len(poor) / len(both)))
+    turned = F.pmod(F.xxhash64("good", "poor"), F.lit(2))
+    difference = F.zip_with("good", "poor", lambda g, p: (g - p) * (1 - 2 * turned))
+    rows = pairs.select(array_to_vector(difference).alias("features"), (1.0 - turned).alias("label"))
+    return LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=100).fit(rows).coefficients.toArray().tolist()
+
+
+def nth_smallest(values: DataFrame, n: int) -> float:
+    """The ``n``-th smallest value, from 1, of ``values`` (one column, value).
+
+    Approximate quantiles enclose it, and only what lies between them is counted one by one.
+    """
+    total, value = values.count(), F.col("value")
+    margin, accuracy = 1e-3, 10_000
+    low, high = values.agg(F.percentile_approx(value, [max(0.0, n / total - margin), min(1.0, n / total + margin)], accuracy)).first()[0]
+    below = values.where(value < low).count()
+    near = values.where(value.between(low, high)).groupBy("value").count().toPandas().sort_values("value")
+    return float(near["value"].iloc[np.searchsorted(below + near["count"].cumsum(), n)])
+
+
+def _strength(weights: list[float]) -> Column:
+    return F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights)), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
-    """(doc_id, score) for every row of ``docs``, learned from ``labels`` (doc_id, quality).
+    """(doc_id, score) for every row of ``docs``, learned from all of ``labels`` (doc_id, quality).
 
     The score is the chance, shifted to 0.7 at the separating quantile, that the
     document is preferred. Documents of the held-out fold are never learned from.
@@ -93,20 +132,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out:
     both kinds all scores are equal.
     """
     measured = write_and_reread(measure_documents(docs), "text_measures")
-    known = labels.where((fold(folds) != held_out) & F.col("quality").isin(0, 1))
-    counts = {r["quality"]: r["count"] for r in known.groupBy(F.col("quality").cast("int").alias("quality")).count().collect()}
-    sample = training_rows(measured, labels, "quality", folds, held_out, TRAINING_ROWS).toPandas()
-    x = np.array(sample["x"].tolist(), dtype=float).reshape(len(sample), len(measures(None)))
-    good, poor = x[sample["label"] == 1], x[sample["label"] == 0]
-    weights, border = learn_strength(good, poor)
-    if len(good) and len(poor):
-        # The sample may hold the classes in other shares than the labels do: weigh them back.
-        strength = np.concatenate([good, poor]) @ weights
-        share = np.concatenate([np.full(len(good), counts[1] / len(good)), np.full(len(poor), counts[0] / len(poor))])
-        order = np.argsort(strength)
-        border = float(strength[order][np.searchsorted(np.cumsum(share[order]), counts[0])])
-    strength = F.aggregate(F.zip_with("x", F.array(*map(F.lit, map(float, weights))), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    return measured.select("doc_id", (1 / (1 + F.exp(F.lit(border) - strength - float(np.log(KEEP / (1 - KEEP)))))).alias("score"))
+    known = labels.where((fold(folds) != held_out) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
+    labelled = write_and_reread(measured.join(known, "doc_id"), "labelled_measures")
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    good, poor = counts.get(1, 0), counts.get(0, 0)
+    if good and poor:
+        weights = learn_weights(ranking_pairs(labelled, good, poor))
+        # Halfway between two neighbours, so that as many are below as are poor.
+        strengths = labelled.select(_strength(weights).alias("value"))
+        border = (nth_smallest(strengths, poor) + nth_smallest(strengths, poor + 1)) / 2
+    else:
+        weights, border = [0.0] * len(measures(None)), float(poor > 0)
+    return measured.select("doc_id", (1 / (1 + F.exp(F.lit(border) - _strength(weights) - float(np.log(KEEP / (1 - KEEP)))))).alias("score"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

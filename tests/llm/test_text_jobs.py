@@ -239,6 +239,19 @@ def test_neighbours_reach_the_recall(spark):
     assert nearest.nearest_neighbours(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_quality_border_counts_every_value(spark):
+    values = np.round(np.random.default_rng(3).normal(size=50_000), 3)
+    stored = spark.createDataFrame([(v,) for v in values.tolist()], "value double")
+    assert [quality.nth_smallest(stored, n) for n in (1, 777, 40_000, 50_000)] == [np.sort(values)[n - 1] for n in (1, 777, 40_000, 50_000)]
+
+
+@pytest.mark.parametrize("good, poor", [(700, 9), (9, 700), (1, 1)])
+def test_every_labelled_document_is_in_a_pair(spark, good, poor):
+    rows = [(i, int(i < good), [float(i)]) for i in range(good + poor)]
+    pairs = [(r.good[0], r.poor[0]) for r in quality.ranking_pairs(spark.createDataFrame(rows, "doc_id long, label int, x array<double>"), good, poor).collect()]
+    assert len(set(pairs)) == len(pairs) and {p for pair in pairs for p in pair} == set(range(good + poor)) and all(g < good <= p for g, p in pairs)
+
+
 def test_classifiers_on_held_out_rows(spark):
     rows, labels = [], []
     for i in range(600):

@@ -1,17 +1,17 @@
 """Merchants with the same customers, to suggest where else a customer may like to pay.
 
-Some customers pay nearly everywhere. Pairing all merchants of each customer
-would emit nearly every pair of merchants once per such customer. So the most
-similar merchants are looked for first, among those that share one of their
-less busy customers, and only merchants that have too few partners look further.
+Most customers pay in a few places, and all merchants of each are paired. Some
+customers pay nearly everywhere; pairing their merchants would emit nearly every
+pair of merchants. But two merchants that share no other customers are the more
+alike the fewer customers they have. So of all merchants that the same busy
+customers visit, only the smallest few can be among the most alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.running import totals_before
 from ledgerline.plans.payments import CURRENT_PAYMENTS_CTE, valid_transactions
 from ledgerline.session import write_and_reread
 
@@ -26,42 +26,21 @@ SELECT a AS merchant_id, CAST(row_number() OVER (PARTITION BY a ORDER BY similar
        b AS other_merchant_id, CAST(shared AS BIGINT) AS shared_customers, similarity
 FROM alike QUALIFY rank <= 10"""
 
-# The similarity looked for is 1/2 at first and falls by this factor.
-STEP = 8
+# Customers with more merchants than MANY are busy, but no more than BUSY of them: merchants fall into up to 2**BUSY kinds.
+MANY, BUSY = 100, 8
 
 
-def _placed(visits: DataFrame) -> DataFrame:
-    """Each visit with its merchant's number of customers, ``n``, and how many of them come ``before`` this one.
-
-    Customers of few merchants come first, in an order that all merchants share.
-    Those that tie don't count each other.
-    """
-    sizes = visits.groupBy("merchant_id").agg(F.count("*").alias("n"))
-    busy = visits.groupBy("customer_id").agg((F.count("*") * 1024 + F.pmod(F.xxhash64("customer_id"), F.lit(1024))).alias("at"))
-    counted = visits.join(busy, "customer_id").join(sizes, "merchant_id").withColumn("before", F.lit(1).cast("bigint"))
-    return write_and_reread(totals_before(counted, ["merchant_id"], "at", ["before"]).drop("at"), "placed_visits")
-
-
-def _candidates(placed: DataFrame, seeking: DataFrame, part: int) -> DataFrame:
-    """Pairs (a, b) that may have a similarity of 1/``part`` or more, one side ``seeking``; a is the smaller merchant.
-
-    Such a pair shares at least a ``part``-th of either's customers. So both have one of
-    the shared customers among their first, leaving out fewer than that number at the end.
-    """
-    first = placed.where(F.col("before") <= F.col("n") - F.ceil(F.col("n") / part))
-    one = first.join(seeking, "merchant_id", "left_semi").select("customer_id", F.struct("n", "merchant_id").alias("x"))
-    two = first.select("customer_id", F.struct("n", "merchant_id").alias("y"))
-    met = one.join(two, "customer_id").where((F.col("x") != F.col("y")) & (F.least("x.n", "y.n") * part >= F.greatest("x.n", "y.n")))
-    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+def _best(alike: DataFrame, wanted: int) -> DataFrame:
+    """The ``wanted`` most similar ``other`` merchants of each, with their ``rank``."""
+    best = Window.partitionBy("merchant_id").orderBy(F.desc("similarity"), "other.merchant_id")
+    return alike.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted)
 
 
-def _compared(pairs: DataFrame, placed: DataFrame) -> DataFrame:
-    """(a, b, shared_customers, together) of ``pairs``: customers that both have, and that at least one has."""
-    of_a = placed.select(F.col("merchant_id").alias("_a"), "customer_id")
-    of_b = placed.select(F.col("merchant_id").alias("_b"), F.col("customer_id").alias("_customer"))
-    both = pairs.join(of_a, F.col("a.merchant_id") == F.col("_a")).join(of_b, (F.col("b.merchant_id") == F.col("_b")) & (F.col("customer_id") == F.col("_customer")))
-    shared = both.groupBy("a", "b").agg(F.count("*").alias("shared_customers"))
-    return shared.withColumn("together", F.col("a.n") + F.col("b.n") - F.col("shared_customers"))
+def _alike(pairs: DataFrame, shared: Column) -> DataFrame:
+    """``pairs`` (one, other) as merchant_id, other, shared_customers, similarity."""
+    counted = pairs.select("one", "other", shared.cast("bigint").alias("shared_customers"))
+    similarity = F.col("shared_customers") / (F.col("one.n") + F.col("other.n") - F.col("shared_customers"))
+    return counted.select(F.col("one.merchant_id").alias("merchant_id"), "other", "shared_customers", similarity.alias("similarity"))
 
 
 def most_alike(visits: DataFrame, wanted: int = 10) -> DataFrame:
@@ -69,33 +48,32 @@ def most_alike(visits: DataFrame, wanted: int = 10) -> DataFrame:
 
     ``visits`` has merchant_id and customer_id; rows that lack either don't count, and repeated ones count once.
     Similarity is the number of shared customers divided by the number that at least one of the two has.
-    A merchant is done when it has enough partners at the similarity that was looked for, as all
-    others are less alike. Merchants that share no customer with another have no rows.
+    Merchants that share no customer with another have no rows.
     """
     visits = write_and_reread(visits.select("merchant_id", "customer_id").dropna().distinct(), "visits")
-    placed = _placed(visits)
-    merchants = write_and_reread(placed.select("merchant_id", "n").distinct(), "merchant_sizes")
-    largest = merchants.agg(F.max("n")).first()[0] or 0
-    seeking, known, part = merchants.select("merchant_id"), None, 2
-    while True:
-        pairs = _candidates(placed, seeking, part)
-        if known is not None:
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        found = write_and_reread(_compared(write_and_reread(pairs, "merchant_pairs"), placed), "alike_merchants")
-        known = found if known is None else known.unionByName(found)
-        sides = F.explode(F.array(F.struct(F.col("a.merchant_id").alias("merchant_id"), F.col("b.merchant_id").alias("other_merchant_id")), F.struct(F.col("b.merchant_id").alias("merchant_id"), F.col("a.merchant_id").alias("other_merchant_id"))))
-        alike = known.select(sides.alias("side"), "shared_customers", "together").select("side.*", "shared_customers", "together")
-        # No two merchants that share a customer are less alike than 1 to twice the largest.
-        if part >= 2 * largest:
-            break
-        done = alike.where(F.col("shared_customers") * part >= F.col("together")).groupBy("merchant_id").count().where(F.col("count") >= wanted)
-        seeking = write_and_reread(seeking.join(done, "merchant_id", "left_anti"), "seeking_merchants")
-        if seeking.isEmpty():
-            break
-        part *= STEP
-    alike = alike.withColumn("similarity", F.col("shared_customers") / F.col("together"))
-    best = Window.partitionBy("merchant_id").orderBy(F.desc("similarity"), "other_merchant_id")
-    return alike.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= wanted).select("merchant_id", "rank", "other_merchant_id", "shared_customers", "similarity")
+    busiest = visits.groupBy("customer_id").count().where(F.col("count") > MANY).orderBy(F.desc("count"), "customer_id").limit(BUSY).collect()
+    busy = [r["customer_id"] for r in busiest]
+    # Which of the busy customers a merchant has, one bit each.
+    kind = sum((F.max(F.when(F.col("customer_id") == c, 1 << i).otherwise(0)) for i, c in enumerate(busy)), F.lit(0))
+    merchants = write_and_reread(visits.groupBy("merchant_id").agg(F.count("*").alias("n"), kind.alias("kind")), "merchant_sizes")
+    merchant = F.struct("merchant_id", "n", "kind")
+    both_busy = F.bit_count(F.col("one.kind").bitwiseAND(F.col("other.kind")))
+
+    # Pairs that share other customers too, each counted once.
+    rest = visits.where(~F.col("customer_id").isin(busy)) if busy else visits
+    met = rest.withColumnRenamed("merchant_id", "a").join(rest.withColumnRenamed("merchant_id", "b"), "customer_id").where("a < b").groupBy("a", "b").count()
+    known = merchants.select("merchant_id", merchant.alias("it"))
+    met = met.join(known.toDF("a", "one"), "a").join(known.toDF("b", "other"), "b").select("one", "other", "count")
+    met = write_and_reread(met, "merchant_pairs")
+    found = _best(_alike(met.unionByName(met.select(F.col("other").alias("one"), F.col("one").alias("other"), "count")), F.col("count") + both_busy), wanted)
+
+    # The smallest merchants of each kind; one more than wanted, as none is its own partner.
+    # If such a pair shares other customers too, too few are counted here, and the larger count above holds.
+    smallest = merchants.where("kind > 0").withColumn("at", F.row_number().over(Window.partitionBy("kind").orderBy("n", "merchant_id"))).where(F.col("at") <= wanted + 1)
+    few = smallest.select(merchant.alias("other"))
+    pairs = merchants.where("kind > 0").select(merchant.alias("one")).join(F.broadcast(few), (F.col("one.kind").bitwiseAND(F.col("other.kind")) > 0) & (F.col("one.merchant_id") != F.col("other.merchant_id")))
+    every = found.drop("rank").unionByName(_alike(pairs, both_busy)).groupBy("merchant_id", "other").agg(F.max("shared_customers").alias("shared_customers"), F.max("similarity").alias("similarity"))
+    return _best(every, wanted).select("merchant_id", "rank", F.col("other.merchant_id").alias("other_merchant_id"), "shared_customers", "similarity")
 
 
 def merchant_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,5 +33,18 @@ def test_similar_merchants_equal_plain_python(spark, wanted):
     assert {tuple(r) for r in found.collect()} == plainly(visits, wanted)
 
 
+@pytest.mark.parametrize("busy", [1, 3])
+def test_customers_who_pay_everywhere_pair_few_merchants(spark, monkeypatch, busy):
+    """300 merchants share hardly more than their busiest customers; ties and merchants of several busy ones included."""
+    pick = random.Random(busy)
+    visits = [(m, c) for m in range(300) for c in range(busy) if pick.random() < 0.8]
+    visits += [(m, pick.randrange(10, 2000)) for m in range(300) for _ in range(pick.choice([0, 1, 3, 6]))]
+    stored = {}
+    monkeypatch.setattr(affinity, "write_and_reread", lambda df, job, store=affinity.write_and_reread: stored.setdefault(job, store(df, job)))
+    found = affinity.most_alike(spark.createDataFrame(visits, "merchant_id long, customer_id long"))
+    assert {tuple(r) for r in found.collect()} == plainly(visits)
+    assert stored["merchant_pairs"].count() < 1_000
+
+
 def test_no_visits(spark):
     assert affinity.most_alike(spark.createDataFrame([], "merchant_id long, customer_id long")).count() == 0

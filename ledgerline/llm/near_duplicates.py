@@ -238,8 +238,9 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     sets = signed.where("n_shingles > 0").groupBy("set_key").agg(F.first("n_shingles").alias("n"), F.min("text_key").alias("text_key"), F.first("buckets").alias("buckets"), F.first("sketch").alias("sketch"), F.min("doc_id").alias("least_doc"))
     sets = write_and_reread(sets, "shingle_sets")
     members = sets.select("set_key", "n", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = write_and_reread(members.join(shared, "bucket"), "shared_buckets")
+    # Most buckets hold one set. The few others are sent to the memberships, which stay where they are.
+    shared = write_and_reread(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket_sizes")
+    crowded = write_and_reread(members.join(broadcast_if_small(shared), "bucket"), "shared_buckets")
     weight = crowded.groupBy("set_key").agg(F.sum("size").alias("weight"))
     open_members = write_and_reread(crowded.drop("size").join(weight.join(sets.select("set_key", "sketch"), "set_key"), "set_key"), "bucket_members")
     wanted = write_and_reread(weight.select("set_key").join(sets.select("set_key", "text_key"), "set_key"), "candidates")

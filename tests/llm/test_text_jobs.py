@@ -76,6 +76,14 @@ def test_texts_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch)
     assert sum(compared) < 20 * len(texts)
 
 
+def test_memberships_are_not_shuffled_to_find_shared_buckets(spark, monkeypatch):
+    plans = {}
+    store = near_duplicates.write_and_reread
+    monkeypatch.setattr(near_duplicates, "write_and_reread", lambda df, job: plans.setdefault(job, df._jdf.queryExecution().executedPlan().toString()) and store(df, job))
+    near_duplicates.near_duplicate_groups(docs_of(spark, [prose(1, 60), prose(1, 60) + " end"])).collect()
+    assert "BroadcastHashJoin" in plans["shared_buckets"] and "hashpartitioning" not in plans["shared_buckets"]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     one, two, three, four = (prose(i, 100) for i in range(50, 54))
     rows = [(1, one), (1, one), (1, one + " end"), (2, one), (None, one), (None, two), (None, two), (None, two + " end"), (1, three), (None, four), (3, ""), (3, "")]

@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerline.llm import boilerplate, decontamination, graph, mixing, near_duplicates, nearest, personal_data, quality, repeats, toxicity, warc
@@ -132,6 +133,18 @@ def test_anchors_in_many_places_are_not_sorted_in_one_task(spark, odd_texts, mon
     assert sorted(repeats.remove_repeats(docs).collect()) == sorted_whole and looked_up[0] > 0
 
 
+def test_anchors_are_counted_in_four_bytes_each(spark):
+    texts = [prose(i, 300) for i in range(20)]
+    texts.append(texts[3][:400] + prose(99, 100))
+    found = [repeats.anchors(np.frombuffer(t.encode(), np.uint8))[1] for t in texts]
+    packed = repeats.packed_anchors(pa.array(texts))
+    assert sum(len(a.as_py()) for a in packed.column("anchors")) <= 4 * sum(map(len, found))
+    bitmap = repeats._shared_anchors(docs_of(spark, texts))
+    held = Counter(h for hashes in found for h in set(hashes.tolist()))
+    every = np.array(list(held), np.uint64)
+    assert repeats._may_be_shared(every, bitmap).tolist() == [held[h] > 1 for h in every.tolist()]
+
+
 def test_maximal_repeats_have_all_occurrences():
     found = {(length, tuple(sorted(zip(t.tolist(), p.tolist())))) for length, t, p in repeats.maximal_repeats([b"xxabcdeyy", b"zabcdew", b"qabcr"], least=3)}
     assert found == {(5, ((0, 2), (1, 1))), (3, ((0, 2), (1, 1), (2, 1)))}

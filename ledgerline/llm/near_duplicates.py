@@ -10,12 +10,13 @@ sets' Jaccard similarity reaches a threshold, and linked documents form groups.
    can't be a minimum anywhere.
 2. Bands of the signature put similar sets into common buckets.
 3. In each bucket everything is compared with one hub, the set that shares most
-   buckets with others, on the full sets. What is then still unconnected gets
-   more hubs, until every bucket is one group or all its pairs are settled.
-   So groups of copies cost a comparison per member, not one per pair.
-4. Texts filled into one template are alike, but often not enough to be linked.
-   Before a crowded bucket gets more hubs, sets leave it that hold so many
-   shingles of their own that no other set can reach the threshold.
+   buckets with others, on the full sets. So groups of copies cost a comparison
+   per member, not one per pair.
+4. Only sets that this leaves outside the hub's group go on. They are compared with
+   more and more of their bucket, until they join the group or have met all others.
+5. Texts filled into one template are alike, but often not enough to be linked.
+   Sets of crowded buckets that hold too many shingles of their own to reach the
+   threshold are not compared.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ BANDS = 2 * COLUMNS
 # Sketches hold 4 bits of each place, as bit planes of 4 words.
 SKETCH_BITS, SKETCH_WORDS = 4, 4
 
-# Open buckets of up to this many sets get more hubs without a look at what their sets share.
+# In buckets of up to this many sets all are compared without a look at what they share.
 FEW_SETS = 16
 
 # Elements hashed at once; bounds memory on very long texts.
@@ -200,19 +201,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(compare, "a binary, b binary")
 
 
-def _with_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` (bucket, set_key, n, ...) without those that can't be linked with any other of their bucket.
+def _with_own_elements(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` (bucket, set_key, size, ...) with ``own``: how many elements of the set no other set of the bucket has.
 
-    Let o(A) be the number of A's elements that no other set here has. A and B have at most
-    |A| - o(A) elements in common and at least |A| + o(B) together. If that is too little even
-    with the smallest o in the bucket, A has no partner there.
+    Buckets of few sets aren't worth the count and get 0, which is always safe.
     """
-    large = members.groupBy("bucket").count().where(F.col("count") > FEW_SETS).select("bucket")
-    crowd = members.join(large, "bucket", "left_semi").select("set_key").distinct()
+    crowd = members.where(F.col("size") > FEW_SETS).select("set_key").distinct()
     # Short numbers stand for the sets; stored, so that a repeated task gives the same ones.
     numbered = write_and_reread(crowd.withColumn("number", F.monotonically_increasing_id()), "crowded_sets")
     if numbered.isEmpty():
-        return members
+        return members.withColumn("own", F.lit(0).cast("long"))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,10 +221,69 @@ def _with_possible_partners(members: DataFrame, sets: DataFrame, percent: int) -
     held = numbered.join(sets, "set_key").select("number", "elements").mapInArrow(spread, "element long, number long")
     single = held.groupBy("element").agg(F.min("number").alias("number"), F.max("number").alias("most")).where("number = most")
     own = numbered.join(single.groupBy("number").agg(F.count("*").alias("own")), "number").select("set_key", "own")
-    counted = write_and_reread(members.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))), "own_elements")
-    least = counted.groupBy("bucket").agg(F.min("own").alias("least"), F.count("*").alias("size"))
-    possible = (F.col("size") <= FEW_SETS) | ((F.col("n") - F.col("own")) * 100 >= (F.col("n") + F.col("least")) * percent)
-    return counted.join(least, "bucket").where(possible).select(*members.columns)
+    return members.join(own, "set_key", "left").withColumn("own", F.when(F.col("size") > FEW_SETS, F.coalesce("own", F.lit(0))).otherwise(0))
+
+
+def _may_be_linked(percent: int) -> Column:
+    """Whether a set (n, own, sketch) and a hub (hub_n, hub_own, hub_sketch) can be similar enough.
+
+    They have nothing in common that is one's own, and what they have in common counts once in their union.
+    """
+    common = F.least(F.col("n") - F.col("own"), F.col("hub_n") - F.col("hub_own"))
+    return (common * 100 >= (F.col("n") + F.col("hub_n") - common) * percent) & (_differing_places(F.col("sketch"), F.col("hub_sketch")) <= most_different(percent))
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
+    """``rows`` with the group of the set in column ``key``; a set without links is its own group."""
+    return rows.join(groups.select(F.col("node").alias(key), F.col("component").alias(name)), key, "left").withColumn(name, F.coalesce(name, key))
+
+
+def _loose(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` that aren't in the group of their bucket's first hub."""
+    rows = _with_group(_with_group(members, groups, "set_key", "component"), groups, "first_hub", "first_group")
+    return rows.where("component != first_group").select(*members.columns)
+
+
+def _groups_of_similar(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of all linked sets among the ``members`` (bucket, set_key, n, size, weight, sketch) of shared buckets."""
+
+    def as_hub(rows: DataFrame) -> DataFrame:
+        return rows.select("bucket", *[F.col(c).alias(h) for c, h in (("set_key", "hub"), ("n", "hub_n"), ("own", "hub_own"), ("sketch", "hub_sketch"))])
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.where(_may_be_linked(percent)).select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b")).distinct()
+
+    new = members.withColumn("own", F.lit(0).cast("long"))
+    first = new.groupBy("bucket").agg(F.max(F.struct("weight", "set_key", "n", "own", "sketch")).alias("hub")).select("bucket", "hub.*")
+    first = write_and_reread(as_hub(first), "hubs")
+    tested = write_and_reread(ordered(new.join(first, "bucket").where("set_key != hub")), "pairs")
+    links = write_and_reread(_confirmed(tested, sets, percent), "near_links")
+    groups = write_and_reread(connected_components(links), "near_groups")
+
+    # Two sets that are both in the first hub's group need no comparison, now or later. So of every
+    # other pair one set at least is loose until both have been hubs.
+    placed = members.drop("weight").join(first.select("bucket", F.col("hub").alias("first_hub")), "bucket")
+    unsettled = write_and_reread(_loose(placed, groups).select("bucket").distinct(), "open_buckets")
+    placed = write_and_reread(_with_own_elements(write_and_reread(placed.join(broadcast_if_small(unsettled), "bucket"), "bucket_members"), sets), "own_elements")
+    least = placed.groupBy("bucket").agg(F.min("n").alias("least"))
+    shared = F.col("n") - F.col("own")
+    possible = shared * 100 >= (F.col("n") + F.greatest(F.col("least") - shared, F.lit(0))) * percent
+    loose = write_and_reread(_loose(placed, groups).join(least, "bucket").where(possible).drop("least"), "loose_sets")
+    turn = F.pmod(F.xxhash64("set_key"), F.col("size"))
+    done, hubs = 0, FEW_SETS
+    while not loose.isEmpty():
+        chosen = _with_group(as_hub(placed.where((turn >= done) & (turn < hubs))), groups, "hub", "hub_component")
+        pairs = ordered(_with_group(loose, groups, "set_key", "component").join(chosen, "bucket").where("component != hub_component"))
+        pairs = write_and_reread(pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
+        found = write_and_reread(_confirmed(pairs, sets, percent), "near_links")
+        tested = tested.unionByName(pairs)
+        done, hubs = hubs, hubs * 16
+        loose = loose.where(F.col("size") > done)
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = write_and_reread(connected_components(links), "near_groups")
+            loose = write_and_reread(_loose(loose, groups), "loose_sets")
+    return groups
 
 
 def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -242,43 +299,12 @@ def _grouped(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     shared = write_and_reread(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket_sizes")
     crowded = write_and_reread(members.join(broadcast_if_small(shared), "bucket"), "shared_buckets")
     weight = crowded.groupBy("set_key").agg(F.sum("size").alias("weight"))
-    open_members = write_and_reread(crowded.drop("size").join(weight.join(sets.select("set_key", "sketch"), "set_key"), "set_key"), "bucket_members")
+    members = write_and_reread(crowded.join(weight.join(sets.select("set_key", "sketch"), "set_key"), "set_key"), "bucket_members")
     wanted = write_and_reread(weight.select("set_key").join(sets.select("set_key", "text_key"), "set_key"), "candidates")
     full = write_and_reread(_full_sets(docs, wanted, shingle_words), "full_sets")
-
-    links = tested = groups = None
-    hubs = 1
-    while not open_members.isEmpty():
-        chosen = open_members.groupBy("bucket", F.pmod(F.xxhash64("set_key", F.lit(hubs)), F.lit(hubs)).alias("part")).agg(F.max(F.struct("weight", "set_key", "n", "sketch")).alias("hub"))
-        chosen = write_and_reread(chosen.select("bucket", F.col("hub.set_key").alias("hub"), F.col("hub.n").alias("hub_n"), F.col("hub.sketch").alias("hub_sketch")), "hubs")
-        if groups is None:
-            group, hub_group = open_members.withColumn("component", F.col("set_key")), chosen.withColumn("hub_component", F.col("hub"))
-        else:
-            group = open_members.join(groups, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key")).drop("node")
-            hub_group = chosen.join(groups.withColumnRenamed("component", "hub_component"), F.col("hub") == F.col("node"), "left").withColumn("hub_component", F.coalesce("hub_component", "hub")).drop("node")
-        # Sets of too different sizes or sketches can't be similar enough.
-        near = (F.least("n", "hub_n") * 100 >= F.greatest("n", "hub_n") * percent) & (F.col("component") != F.col("hub_component")) & (_differing_places(F.col("sketch"), F.col("hub_sketch")) <= most_different(percent))
-        pairs = group.join(hub_group, "bucket").where(near).select(F.least("set_key", "hub").alias("a"), F.greatest("set_key", "hub").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = write_and_reread(pairs, "pairs")
-        found = write_and_reread(_confirmed(pairs, full, percent), "near_links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        if groups is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            groups = write_and_reread(connected_components(links), "near_groups")
-        # Hubs are done in their buckets; so are buckets that are one group now.
-        rest = open_members.join(groups, F.col("set_key") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_key")).select(*open_members.columns, "component")
-        split = rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("bucket")
-        left = rest.drop("component").join(split, "bucket", "left_semi").join(chosen.select("bucket", F.col("hub").alias("set_key")), ["bucket", "set_key"], "left_anti")
-        open_members = write_and_reread(_with_possible_partners(write_and_reread(left, "bucket_members"), full, percent), "bucket_members")
-        hubs *= 16
-
-    if groups is None:
-        labelled = sets.select("set_key", F.col("set_key").alias("component"), F.col("least_doc").alias("component_id"))
-    else:
-        joined = sets.select("set_key", "least_doc").join(groups, F.col("set_key") == F.col("node"), "left").select("set_key", "least_doc", F.coalesce("component", "set_key").alias("component"))
-        labelled = joined.join(joined.groupBy("component").agg(F.min("least_doc").alias("component_id")), "component").select("set_key", "component", "component_id")
+    groups = _groups_of_similar(members, full, percent)
+    joined = _with_group(sets.select("set_key", "least_doc"), groups, "set_key", "component")
+    labelled = joined.join(joined.groupBy("component").agg(F.min("least_doc").alias("component_id")), "component").select("set_key", "component", "component_id")
     return signed.select("doc_id", "text_key", "n_shingles", "set_key").join(labelled, "set_key", "left").drop("set_key")
 
 

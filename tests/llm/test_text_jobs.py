@@ -77,6 +77,23 @@ def test_texts_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch)
     assert sum(compared) < 20 * len(texts)
 
 
+def test_copies_with_too_many_edits_are_not_compared_with_all_others(spark, monkeypatch):
+    """100 copies with one edit are a group; 60 with six edits each share its buckets, but are linked with nothing."""
+    family, edits = [f"common{i}" for i in range(150)], random.Random(6)
+
+    def edited(name, n):
+        changed = set(edits.sample(range(0, 150, 5), n))
+        return " ".join(f"{name}x{i}" if i in changed else w for i, w in enumerate(family))
+
+    texts = [edited(f"near{i}", 1) for i in range(100)] + [edited(f"far{i}", 6) for i in range(60)]
+    compared = []
+    confirm = near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirm(pairs, *rest))
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs_of(spark, texts), shingle_words=4).collect()}
+    assert got == {i: 1 if i <= 100 else i for i in range(1, 161)}
+    assert sum(compared) < 8 * len(texts), compared
+
+
 def test_memberships_are_not_shuffled_to_find_shared_buckets(spark, monkeypatch):
     plans = {}
     store = near_duplicates.write_and_reread
